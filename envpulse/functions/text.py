@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode white space plus the
 # information separators U+001C..U+001F.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0b\\f\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a"
-    "\\u2028\\u2029\\u202f\\u205f\\u3000]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # Appended after the line when it is wrapped in a JSON array; a value no real
 # line ends with, so "[line, sentinel]" parses to two elements only when the
@@ -21,7 +21,7 @@ _SENTINEL = '"\\u0000envpulse-end-of-line\\u0000"'
 
 def py_strip(col: Column) -> Column:
     """Remove leading and trailing white space the way ``str.strip()`` does."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def strip_bom_and_space(col: Column) -> Column:
@@ -29,29 +29,28 @@ def strip_bom_and_space(col: Column) -> Column:
     return py_strip(F.regexp_replace(col, "^\\ufeff", ""))
 
 
-def json_object(stripped: Column) -> Column:
+def json_record(stripped: Column) -> Column:
     """Parse text that must be exactly one JSON object; null otherwise.
 
     Spark's JSON parsers stop after the first value and ignore what follows,
     so the text is parsed inside ``[text, sentinel]``: trailing junk, fused
-    objects and stray brackets then break the array or change its length.
-    Only when the text itself contains the sentinel is a second, plain
-    ``[text]`` length check needed.  NaN/Infinity literals, single quotes and
-    raw control characters are rejected by the parser itself.
+    objects and stray brackets then break the array or move the sentinel.
+    Only when the text itself holds a ``\\u0000`` escape (needed to spell
+    the sentinel) is a plain ``[text]`` length check added.  NaN/Infinity
+    literals, single quotes and raw control characters are rejected by the
+    parser itself.
+
+    The result is the parsed *array*; read the object's members with
+    :func:`member`, which avoids copying the object out of it.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("," + _SENTINEL + "]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
     tail = F.try_variant_get(wrapped, "$[1]", "string")
-    size = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    is_object = F.schema_of_variant(first).startswith("OBJECT<")
-    # A false match needs the sentinel inside the line, hence a \u0000 escape.
-    needs_second_check = stripped.contains("\\u0000")
     exact_one = F.when(
-        needs_second_check,
+        stripped.contains("\\u0000"),
         F.json_array_length(F.concat(F.lit("["), stripped, F.lit("]"))) == 1,
     ).otherwise(F.lit(True))
-    ok = (size == 2) & (tail == F.lit("\x00envpulse-end-of-line\x00")) & is_object & exact_one
-    return F.when(ok, first)
+    ok = stripped.startswith("{") & (tail == F.lit("\x00envpulse-end-of-line\x00")) & exact_one
+    return F.when(ok, wrapped)
 
 
 def json_kind(v: Column) -> Column:
@@ -59,10 +58,9 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def field(v: Column, name: str) -> Column:
-    """A top-level member of a Variant object, as Variant (null when absent)."""
-    return F.try_variant_get(v, f"$.{name}", "variant") if name.isidentifier() else \
-        F.try_variant_get(v, f"$['{name}']", "variant")
+def member(record: Column, name: str) -> Column:
+    """A top-level member of a :func:`json_record` object, as Variant (null when absent)."""
+    return F.try_variant_get(record, f"$[0].{name}", "variant")
 
 
 def as_json_string(v: Column) -> Column:
@@ -90,7 +88,7 @@ def as_scalar_text(v: Column) -> Column:
 
 def as_string_array(v: Column) -> Column:
     """A JSON array's elements, strings kept and others null; [] for non-arrays."""
-    arr = F.when(json_kind(v).startswith("ARRAY<"), F.try_variant_get(v, "$", "array<variant>"))
+    arr = F.try_variant_get(v, "$", "array<variant>")  # null unless a JSON array
     strings = F.transform(arr, lambda x: F.when(json_kind(x) == "STRING",
                                                 F.try_variant_get(x, "$", "string")))
     return F.coalesce(strings, F.array().cast("array<string>"))

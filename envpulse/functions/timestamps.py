@@ -39,15 +39,17 @@ def normalise_timestamp_text(raw: Column) -> Column:
 
 
 _N_GROUPS = max(_G.values())
-# One regex pass rewrites a matching text into its capture groups joined by
-# \u0001 (unmatched groups become empty); the parts are then plain array reads.
-_GROUPS_TEMPLATE = "\u0001".join(f"${i}" for i in range(1, _N_GROUPS + 1))
+# One regex pass rewrites a matching text into a \u0002 marker followed by its
+# capture groups joined by \u0001 (unmatched groups become empty).  A text
+# that does not match comes back unchanged and cannot start with the marker,
+# since the pattern must start with a digit.
+_GROUPS_TEMPLATE = "\u0002" + "\u0001".join(f"${i}" for i in range(1, _N_GROUPS + 1))
 
 
 def _iso_groups(raw: Column) -> Column:
-    t = normalise_timestamp_text(raw)
-    return F.when(t.rlike(ISO_PATTERN),
-                  F.split(F.regexp_replace(t, ISO_PATTERN, _GROUPS_TEMPLATE), "\u0001", -1))
+    rewritten = F.regexp_replace(normalise_timestamp_text(raw), ISO_PATTERN, _GROUPS_TEMPLATE)
+    return F.when(rewritten.startswith("\u0002"),
+                  F.split(F.substring(rewritten, 2, 1 << 30), "\u0001", -1))
 
 
 def _day_from_groups(parts: Column) -> Column:
@@ -61,8 +63,10 @@ def _day_from_groups(parts: Column) -> Column:
     week = g("week")
     weekday = F.coalesce(g("weekday"), F.lit(1))
 
-    calendar_date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, dom), "yyyy-MM-dd")
-    jan4 = F.make_date(year, F.lit(1), F.lit(4))
+    month_ok = (year >= 1) & month.between(1, 12) & (dom >= 1)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    calendar_date = F.when(month_ok, F.when(dom <= days_in_month, F.make_date(year, month, dom)))
+    jan4 = F.when(year >= 1, F.make_date(year, F.lit(1), F.lit(4)))
     week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (weekday - 1))
     week_ok = week.between(1, 53) & weekday.between(1, 7) & (F.weekofyear(week_date) == week)
     date = F.when(month.isNotNull(), calendar_date).when(week.isNotNull() & week_ok, week_date)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.operators.ordering import settle
+from envpulse.operators.ordering import settle, spread
 from envpulse.functions.text import (as_json_string, as_scalar_text, as_string_array,
-                                     as_whole_number, field, is_truthy, json_object,
+                                     as_whole_number, member, is_truthy, json_record,
                                      json_text_or_string, strip_bom_and_space)
 
 BLANK, BAD, EVENT = "blank", "bad", "event"
@@ -21,8 +21,8 @@ BLANK, BAD, EVENT = "blank", "bad", "event"
 def classify_lines(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``payload`` (the parsed object, Variant) and ``line_kind``."""
     stripped = strip_bom_and_space(F.col(text_col))
-    withpayload = settle(df.withColumn("_stripped", stripped)
-                         .withColumn("payload", json_object(F.col("_stripped"))))
+    withpayload = settle(spread(df).withColumn("_stripped", stripped)
+                         .withColumn("payload", json_record(F.col("_stripped"))))
     return (withpayload
             .withColumn("line_kind",
                         F.when(F.col("_stripped") == "", F.lit(BLANK))
@@ -39,11 +39,11 @@ def bad_lines(scan: DataFrame) -> DataFrame:
 
 def _payload_fields(payload: Column) -> dict[str, Column]:
     return {
-        "timestamp": as_scalar_text(field(payload, "timestamp")),
-        "pid": as_whole_number(field(payload, "pid"), "bigint"),
-        "sys_executable": as_json_string(field(payload, "sys_executable")),
-        "sys_prefix": as_json_string(field(payload, "sys_prefix")),
-        "packages": as_string_array(field(payload, "packages")),
+        "timestamp": as_scalar_text(member(payload, "timestamp")),
+        "pid": as_whole_number(member(payload, "pid"), "bigint"),
+        "sys_executable": as_json_string(member(payload, "sys_executable")),
+        "sys_prefix": as_json_string(member(payload, "sys_prefix")),
+        "packages": as_string_array(member(payload, "packages")),
     }
 
 
@@ -56,7 +56,7 @@ def flatten_log_events(scan: DataFrame) -> DataFrame:
     """
     parsed = classify_lines(scan, "value").where(F.col("line_kind") == EVENT)
     p = F.col("payload")
-    user = field(p, "user")
+    user = member(p, "user")
     f = _payload_fields(p)
     return parsed.select(
         "env_name",
@@ -84,13 +84,13 @@ def read_flat_events(drop_lines: DataFrame) -> DataFrame:
     keep = [c for c in ("drop_file", "line_no", "arrived_at") if c in drop_lines.columns]
     return parsed.select(
         *keep,
-        as_json_string(field(p, "env_name")).alias("env_name"),
-        as_json_string(field(p, "user_id")).alias("user_id"),
+        as_json_string(member(p, "env_name")).alias("env_name"),
+        as_json_string(member(p, "user_id")).alias("user_id"),
         f["timestamp"].alias("timestamp"),
         f["pid"].alias("pid"),
         f["sys_executable"].alias("sys_executable"),
         f["sys_prefix"].alias("sys_prefix"),
         f["packages"].alias("packages"),
-        as_json_string(field(p, "source_file")).alias("source_file"),
-        as_whole_number(field(p, "source_line"), "int").alias("source_line"),
+        as_json_string(member(p, "source_file")).alias("source_file"),
+        as_whole_number(member(p, "source_line"), "int").alias("source_line"),
     )

@@ -40,3 +40,14 @@ def settle(df: DataFrame) -> DataFrame:
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core.
+
+    A small input file can arrive as one or two splits, which would leave
+    every other core idle during parsing.  Large inputs already have many
+    splits and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

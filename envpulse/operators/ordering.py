@@ -49,5 +49,7 @@ def spread(df: DataFrame) -> DataFrame:
     every other core idle during parsing.  Large inputs already have many
     splits and pass through unchanged (no shuffle).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -68,6 +68,14 @@ class Allowlist:
         """Rows whose ``package_name`` is allowed (all rows when inactive)."""
         return df.join(self._side(), "package_name", "left_semi") if self.active else df
 
+    def flag(self, df: DataFrame, name: str = "allowed") -> DataFrame:
+        """Add boolean ``name``: whether ``package_name`` is allowed (always true when inactive)."""
+        if not self.active:
+            return df.withColumn(name, F.lit(True))
+        side = self._side().withColumn("_listed", F.lit(True))
+        return (df.join(side, "package_name", "left")
+                .withColumn(name, F.col("_listed").isNotNull()).drop("_listed"))
+
     def reject(self, df: DataFrame) -> DataFrame:
         """Rows whose ``package_name`` is not allowed (none when inactive)."""
         return df.join(self._side(), "package_name", "left_anti") if self.active else df.limit(0)
@@ -93,6 +101,26 @@ def explode_names(events: DataFrame, id_cols: list[str], distinct: bool) -> Data
             .where(is_not_stdlib(F.col("package_name"))))
 
 
+def package_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:
+    """Every normalised name occurrence of every event, with two flags.
+
+    ``first_in_event`` marks the first occurrence of a name in its event's
+    list and ``allowed`` the allowlist's verdict.  From this one exploded
+    pass come the kept pairs (allowed first occurrences), the inserted
+    count (the same rows) and the untracked count (every rejected
+    occurrence, repeats included, since rejected names never enter an
+    event's seen-set).
+    """
+    names = normalised_names(keyed)
+    keep = [*id_cols, "event_hash"]
+    exploded = (names.select(*keep, "names", F.posexplode("names").alias("pos", "package_name"))
+                .where(is_not_stdlib(F.col("package_name")))
+                .withColumn("first_in_event",
+                            F.array_position("names", F.col("package_name")) == F.col("pos") + 1)
+                .drop("names", "pos"))
+    return allowlist.flag(exploded)
+
+
 def explode_packages(keyed: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per event and distinct normalised name (duplicates in an event collapse)."""
     return explode_names(keyed, id_cols, distinct=True)
@@ -104,15 +132,9 @@ def dedupe_packages(exploded: DataFrame, allowlist: Allowlist) -> DataFrame:
 
 
 def untracked_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:
-    """Every occurrence of a rejected name, repeats within an event included.
-
-    Names the allowlist rejects never enter an event's seen-set, so each
-    repeat counts again; names it keeps are never counted.
-    """
-    if not allowlist.active:
-        return keyed.sparkSession.createDataFrame([], "package_name string")\
-            .select(*[F.lit(None).cast("string").alias(c) for c in id_cols], "package_name")
-    return allowlist.reject(explode_names(keyed, id_cols, distinct=False).select(*id_cols, "package_name"))
+    """Every occurrence of a rejected name, repeats within an event included (none when inactive)."""
+    return (package_occurrences(keyed, id_cols, allowlist).where(~F.col("allowed"))
+            .select(*id_cols, "package_name"))
 
 
 def untracked_package_counts(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:

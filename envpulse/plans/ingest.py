@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from envpulse.functions.packages import stdlib_module_names
 from envpulse.operators.events import flatten_log_events
-from envpulse.operators.packages import (Allowlist, dedupe_packages, explode_packages,
-                                         untracked_occurrences)
-from envpulse.operators.sessions import dedupe_sessions, valid_events, with_session_key
+from envpulse.operators.ordering import settle
+from envpulse.operators.packages import Allowlist, package_occurrences
+from envpulse.operators.sessions import dedupe_sessions, with_day, with_session_key
 from envpulse.schemas import SUMMARY_COLUMNS
 from envpulse.sources.log_tree import LogTree
 from envpulse.sources.store import PACKAGES_TABLE, SESSIONS_TABLE, Store
@@ -83,30 +83,33 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
     identifying columns ``id_cols``.  They are parsed once and persisted, so
     tables and counters see the same rows.
     """
-    spark = store.spark
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    days = with_day(events)
+    valid = F.col("env_name").isNotNull() & F.col("user_id").isNotNull() & F.col("day").isNotNull()
+    parsed = settle(with_session_key(days.withColumn("_valid", valid)))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    occurrences = None
     try:
-        keyed = with_session_key(valid_events(events)).persist(StorageLevel.MEMORY_AND_DISK)
-        exploded = explode_packages(keyed, id_cols)
-        kept = allowlist.keep(exploded)
+        counts = parsed.agg(F.count(F.lit(1)), F.count_if("_valid")).first()
+        rows_in_file, rows_parsed = int(counts[0]), int(counts[1])
+        keyed = parsed.where("_valid").drop("_valid")
+        occurrences = package_occurrences(keyed, id_cols, allowlist).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = occurrences.agg(F.count_if(F.col("allowed") & F.col("first_in_event")),
+                                 F.count_if(~F.col("allowed"))).first()
+        packages_inserted, skipped = int(counts[0]), int(counts[1])
 
-        rows_in_file = events.count()
-        rows_parsed = keyed.count()
-        packages_inserted = kept.count()
-        skipped = untracked_occurrences(keyed, id_cols, allowlist).count()
-
-        batch_sessions = dedupe_sessions(keyed)
         added_sessions = store.append(
-            SESSIONS_TABLE, session_rows(new_sessions(batch_sessions, store.sessions()), run_at))
-        batch_pairs = dedupe_packages(exploded, allowlist)
+            SESSIONS_TABLE, session_rows(new_sessions(dedupe_sessions(keyed), store.sessions()), run_at))
+        batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
+                       .select("event_hash", "package_name").distinct())
         added_packages = store.append(
             PACKAGES_TABLE,
             new_package_pairs(batch_pairs, store.packages()).withColumn("inserted_at", F.lit(run_at)))
         run = store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at)
     finally:
-        events.unpersist()
-    keyed.unpersist()
+        parsed.unpersist()
+        if occurrences is not None:
+            occurrences.unpersist()
     return UploadResult(rows_in_file, rows_parsed, rows_in_file - rows_parsed, packages_inserted,
                         skipped, packages_deleted_existing, allowlist.size,
                         added_sessions, added_packages, run)

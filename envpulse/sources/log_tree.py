@@ -156,12 +156,12 @@ def read_log_tree(spark: SparkSession, root: str, allow_missing: bool = False) -
     lines = raw.select(rel.alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
                        F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("text"))
     numbered = number_lines(lines, "path").select("path", "line_no", "text")
-    files = []
-    for uri in raw.inputFiles():
-        status = fs.getFileStatus(spark._jvm.org.apache.hadoop.fs.Path(uri))
-        rel_path = spark._jvm.java.net.URI(uri).getPath()[len(root_uri) + 1:]
-        files.append((rel_path, "file", None, status.getModificationTime()))
-    listing = (spark.createDataFrame(files, "path string, kind string, m timestamp, ms long")
+    # The listing (empty files included) with modification times, from one
+    # glob over the two folder levels, as Spark's own file index lists it.
+    statuses = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/imports.jsonl")) or []
+    files = [(st.getPath().toUri().getPath()[len(root_uri) + 1:], "file" if st.isFile() else "dir",
+              st.getModificationTime()) for st in statuses]
+    listing = (spark.createDataFrame(files, "path string, kind string, ms long")
                .select("path", "kind", F.timestamp_millis("ms").alias("modified_at")))
     return LogTree(listing, numbered, root)
 

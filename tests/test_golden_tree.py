@@ -17,7 +17,7 @@ from envpulse.schemas import SESSIONS
 from envpulse.sources.log_tree import MissingLogRoot, read_log_tree
 from envpulse.sources.specs import read_spec_files
 from envpulse.sources.store import Store
-from tests.conftest import rows_of
+from tests.conftest import rows_of, sort_key
 
 # Invented log lines; line 3 of envA/alice is blank and line 4 is cut short.
 ALICE = [
@@ -198,3 +198,19 @@ def test_fingerprints_and_rank_gaps(spark):
     p = spark.createDataFrame([("h1", "_x"), ("h2", "_x"), ("h3", "_x"), ("h1", "numpy"), ("h2", "numpy")],
                               "event_hash string, package_name string")
     assert rows_of(reports.all_packages_by_env(s, p)) == [("envA", "numpy", 2, 2)]
+
+
+def test_drop_files_round_trip(spark, tree_root):
+    from envpulse.operators.events import flatten_log_events, read_flat_events
+    from envpulse.plans.dump import write_events
+    from envpulse.sources.drops import read_drop_files
+
+    tree = read_log_tree(spark, str(tree_root / "logs"))
+    written = str(tree_root / "dump")
+    events = flatten_log_events(tree.scan())
+    write_events(events, written)
+    back = read_flat_events(read_drop_files(spark, written))
+    cols = ["env_name", "user_id", "timestamp", "pid", "sys_executable", "sys_prefix", "packages",
+            "source_file", "source_line"]
+    assert sorted(rows_of(back.select(*cols)), key=sort_key) == sorted(rows_of(events.select(*cols)), key=sort_key)
+    assert back.select("drop_file", "line_no").distinct().count() == 9

@@ -71,17 +71,10 @@ def flatten_log_events(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_flat_events(drop_lines: DataFrame) -> DataFrame:
-    """Parse NDJSON drop lines ``(drop_file, line_no, text)`` into flat events.
-
-    Blank and malformed lines are dropped without being counted.  String
-    fields keep JSON strings only; ``pid`` and ``source_line`` whole numbers
-    only; ``packages`` keeps array elements in order with non-strings null.
-    """
-    parsed = classify_lines(drop_lines, "text").where(F.col("line_kind") == EVENT)
+def flat_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Flat-event columns of classified drop lines (``payload`` as from :func:`classify_lines`)."""
     p = F.col("payload")
     f = _payload_fields(p)
-    keep = [c for c in ("drop_file", "line_no", "arrived_at") if c in drop_lines.columns]
     return parsed.select(
         *keep,
         as_json_string(member(p, "env_name")).alias("env_name"),
@@ -94,3 +87,15 @@ def read_flat_events(drop_lines: DataFrame) -> DataFrame:
         as_json_string(member(p, "source_file")).alias("source_file"),
         as_whole_number(member(p, "source_line"), "int").alias("source_line"),
     )
+
+
+def read_flat_events(drop_lines: DataFrame) -> DataFrame:
+    """Parse NDJSON drop lines ``(drop_file, line_no, text)`` into flat events.
+
+    Blank and malformed lines are dropped without being counted.  String
+    fields keep JSON strings only; ``pid`` and ``source_line`` whole numbers
+    only; ``packages`` keeps array elements in order with non-strings null.
+    """
+    parsed = classify_lines(drop_lines, "text").where(F.col("line_kind") == EVENT)
+    keep = [c for c in ("drop_file", "line_no", "arrived_at") if c in drop_lines.columns]
+    return flat_fields(parsed, keep)

@@ -10,6 +10,30 @@ from pyspark.sql import functions as F
 LATE_AFTER_DAYS = 7
 
 
+def drop_quality_report(drop_lines: DataFrame) -> DataFrame:
+    """Per NDJSON drop: physical, blank and malformed lines, events, and how many events
+    can become sessions, so that a producer's broken drops are easy to find.
+
+    Lines are parsed once; ``n_lines = blank_lines + bad_lines + events`` and
+    ``events = valid_events + rejected_events``.
+    """
+    from envpulse.operators.events import BAD, BLANK, EVENT, classify_lines, flat_fields
+    from envpulse.operators.sessions import with_day
+
+    classified = classify_lines(drop_lines, "text")
+    flat = with_day(flat_fields(classified, ["drop_file", "arrived_at", "line_kind"]))
+    is_event = F.col("line_kind") == EVENT
+    valid = is_event & F.col("env_name").isNotNull() & F.col("user_id").isNotNull() & F.col("day").isNotNull()
+    return (flat.groupBy("drop_file")
+            .agg(F.max("arrived_at").alias("arrived_at"),
+                 F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("line_kind") == BLANK).alias("blank_lines"),
+                 F.count_if(F.col("line_kind") == BAD).alias("bad_lines"),
+                 F.count_if(is_event).alias("events"),
+                 F.count_if(valid).alias("valid_events"),
+                 F.count_if(is_event & ~valid).alias("rejected_events")))
+
+
 def late_events_by_drop(valid: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per drop: events, events dated more than N days before arrival, largest lag.
 

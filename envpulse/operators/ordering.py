@@ -28,6 +28,16 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
             .drop("_part", "_mono", "_offset", "_first"))
 
 
+# Largest number of rows a parameter-sized side (the first N files, the top N
+# users) may have and still be broadcast; beyond it the join shuffles.
+BROADCAST_ROWS_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is known to hold at most BROADCAST_ROWS_LIMIT rows."""
+    return F.broadcast(df) if max_rows <= BROADCAST_ROWS_LIMIT else df
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df``'s columns once before later filters see them.
 

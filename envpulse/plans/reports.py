@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpulse.operators.ordering import broadcast_if_small
 from envpulse.operators.usage import daily_usage, package_ranking_by_env
 
 ALL_ENVS = (None, "all", "__all")
@@ -85,13 +86,13 @@ def top_users(sessions: DataFrame, packages: DataFrame, start=None, end=None, en
     """The n users with most session rows: (user_id, sessions, unique_packages, last_seen).
 
     Ties are broken by user_id.  The package join runs only for the chosen n
-    users (a broadcast of at most n keys), not for every user in range.
+    users (broadcast while n is small), not for every user in range.
     """
     s = filter_env(filter_time(sessions, start, end), env)
     top = (s.groupBy("user_id")
            .agg(F.count(F.lit(1)).alias("sessions"), F.max("event_time").alias("last_seen"))
            .orderBy(F.desc("sessions"), F.asc("user_id")).limit(n))
-    top_sessions = s.select("event_hash", "user_id").join(F.broadcast(top.select("user_id")), "user_id")
+    top_sessions = s.select("event_hash", "user_id").join(broadcast_if_small(top.select("user_id"), n), "user_id")
     counts = (top_sessions.join(packages.select("event_hash", "package_name"), "event_hash")
               .groupBy("user_id").agg(F.count_distinct("package_name").alias("unique_packages")))
     return (top.join(counts, "user_id", "left")

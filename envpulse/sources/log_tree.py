@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envpulse.operators.ordering import global_row_number
+from envpulse.operators.ordering import broadcast_if_small, global_row_number
 from envpulse.schemas import LOG_FILES, LOG_LINES
 
 SCANNED_PATH = r"^[^/]+/[^/]+/imports\.jsonl$"
@@ -80,10 +80,9 @@ class LogTree:
         """The tree restricted to its first ``n`` files; ``n <= 0`` keeps all."""
         if n <= 0:
             return self
-        kept = self.ranked_files().where(F.col("file_rank") <= n).select("path")
-        # At most n paths: a bounded broadcast.
-        return LogTree(self.listing.join(F.broadcast(kept), "path", "left_semi"),
-                       self.lines.join(F.broadcast(kept), "path", "left_semi"), self.root)
+        kept = broadcast_if_small(self.ranked_files().where(F.col("file_rank") <= n).select("path"), n)
+        return LogTree(self.listing.join(kept, "path", "left_semi"),
+                       self.lines.join(kept, "path", "left_semi"), self.root)
 
     def modified_after(self, instant: str) -> "LogTree":
         """The tree restricted to files modified strictly after ``instant`` (UTC)."""

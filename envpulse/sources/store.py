@@ -24,6 +24,9 @@ from envpulse.schemas import INGEST_RUNS, SESSION_PACKAGES, SESSIONS
 
 SESSIONS_TABLE, PACKAGES_TABLE, RUNS_TABLE = "sessions", "session_packages", "ingest_runs"
 TABLE_SCHEMAS = {SESSIONS_TABLE: SESSIONS, PACKAGES_TABLE: SESSION_PACKAGES, RUNS_TABLE: INGEST_RUNS}
+# Rows of a new segment are sorted by this column inside each file, so that
+# Parquet min/max statistics let time-range reports skip row groups.
+CLUSTER_BY = {SESSIONS_TABLE: "event_time", PACKAGES_TABLE: "event_hash"}
 
 
 class _Files:
@@ -132,7 +135,10 @@ class Store:
         version = (self.version(table) or 0) + 1
         path = f"{self.root}/{table}/seg-{version:010d}-{uuid.uuid4().hex[:8]}"
         schema = TABLE_SCHEMAS[table]
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if table in CLUSTER_BY:
+            out = out.sortWithinPartitions(CLUSTER_BY[table])
+        out.write.parquet(path)
         return self._files.qualify(path)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:

@@ -11,9 +11,13 @@ from envpulse.sources.log_tree import LogTree
 
 
 def write_events(events: DataFrame, path: str) -> None:
-    """Write flat events as NDJSON: keys sorted, nulls explicit, old output replaced."""
+    """Write flat events as NDJSON: keys sorted, nulls explicit.
+
+    ``path`` must not exist yet: a new dump replaces an earlier one by being
+    written to a new folder, never by deleting the old output.
+    """
     (events.select(*sorted(FLAT_EVENT.fieldNames()))
-     .write.mode("overwrite").option("ignoreNullFields", False).json(path))
+     .write.mode("errorifexists").option("ignoreNullFields", False).json(path))
 
 
 def read_written_events(spark, path: str) -> DataFrame:

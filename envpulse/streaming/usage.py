@@ -9,7 +9,9 @@ the checkpoint without double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,10 +27,27 @@ def stream_usage_daily(lines: DataFrame) -> DataFrame:
 
 
 def write_usage(usage: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the full current rollup at ``path``; each batch writes a complete snapshot."""
+    """Keep the full current rollup below ``path``, one complete snapshot per batch.
+
+    Each batch writes ``<path>/snapshot-<batch id>-<random>``; nothing is
+    overwritten or deleted, and a replayed batch simply writes another
+    snapshot.  :func:`read_latest_usage` reads the newest finished one.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("errorifexists").parquet(f"{path}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return (usage.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(publish).trigger(availableNow=True).start())
+
+
+def read_latest_usage(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished snapshot written by :func:`write_usage`."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    finished = sorted(st.getPath().toString() for st in fs.listStatus(jvm_path)
+                      if st.getPath().getName().startswith("snapshot-")
+                      and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    if not finished:
+        raise FileNotFoundError(f"no finished usage snapshot below {path}")
+    return spark.read.parquet(finished[-1])

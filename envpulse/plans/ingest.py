@@ -54,15 +54,37 @@ class UploadResult:
         return spark.createDataFrame([tuple(values)], schema)
 
 
-def new_sessions(batch_sessions: DataFrame, stored: DataFrame) -> DataFrame:
+# A batch with at most this many distinct keys is broadcast to filter the
+# stored table first, so the (much larger) store is scanned but not shuffled.
+BATCH_KEYS_BROADCAST_LIMIT = 500_000
+
+
+def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str], batch_keys: int,
+             filter_keys: list[str] | None = None) -> DataFrame:
+    """Rows of ``batch`` whose ``keys`` are not stored yet (insert-if-absent).
+
+    When the batch has at most BATCH_KEYS_BROADCAST_LIMIT distinct
+    ``filter_keys`` (default ``keys``), the stored rows sharing them are
+    found with a broadcast semi-join, a map-side filter over the store, and
+    only that small set takes part in the anti-join.  Larger batches use a
+    plain shuffled anti-join.
+    """
+    filter_keys = filter_keys or keys
+    existing = stored.select(*keys)
+    if batch_keys <= BATCH_KEYS_BROADCAST_LIMIT:
+        probe = F.broadcast(batch.select(*filter_keys).distinct())
+        existing = existing.join(probe, filter_keys, "left_semi")
+    return batch.join(existing, keys, "left_anti")
+
+
+def new_sessions(batch_sessions: DataFrame, stored: DataFrame, batch_keys: int) -> DataFrame:
     """Deduplicated batch sessions whose key is not stored yet."""
-    return batch_sessions.join(stored.select("event_hash"), "event_hash", "left_anti")
+    return new_rows(batch_sessions, stored, ["event_hash"], batch_keys)
 
 
-def new_package_pairs(batch_pairs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch (event_hash, package_name) pairs not stored yet."""
-    return batch_pairs.join(stored.select("event_hash", "package_name"),
-                            ["event_hash", "package_name"], "left_anti")
+def new_package_pairs(batch_pairs: DataFrame, stored: DataFrame, batch_sessions: int) -> DataFrame:
+    """Batch (event_hash, package_name) pairs not stored yet (filtered by the batch's sessions)."""
+    return new_rows(batch_pairs, stored, ["event_hash", "package_name"], batch_sessions, ["event_hash"])
 
 
 def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
@@ -98,13 +120,18 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
                                  F.count_if(~F.col("allowed"))).first()
         packages_inserted, skipped = int(counts[0]), int(counts[1])
 
+        batch_sessions = dedupe_sessions(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+        n_batch_sessions = batch_sessions.count()
         added_sessions = store.append(
-            SESSIONS_TABLE, session_rows(new_sessions(dedupe_sessions(keyed), store.sessions()), run_at))
+            SESSIONS_TABLE,
+            session_rows(new_sessions(batch_sessions, store.sessions(), n_batch_sessions), run_at))
         batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
                        .select("event_hash", "package_name").distinct())
         added_packages = store.append(
             PACKAGES_TABLE,
-            new_package_pairs(batch_pairs, store.packages()).withColumn("inserted_at", F.lit(run_at)))
+            new_package_pairs(batch_pairs, store.packages(), n_batch_sessions)
+            .withColumn("inserted_at", F.lit(run_at)))
+        batch_sessions.unpersist()
         run = store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at)
     finally:
         parsed.unpersist()

@@ -199,7 +199,8 @@ def scan_first_files(spark, folder):
     """The first scanned files in path order, with their line counts."""
     tree = log_tree(spark, folder)
     ranked = tree.ranked_files().where(F.col("file_rank") <= FIRST_FILES).select("path", "file_rank")
-    return (tree.line_counts().join(ranked, "path")
+    # Lines are counted for the kept files only.
+    return (tree.first_files(FIRST_FILES).line_counts().join(ranked, "path")
             .select("source_file", F.col("file_rank").cast("long"), "n_lines"))
 
 

@@ -153,6 +153,19 @@ class Store:
         path = self._write_segment(table, rows)
         self._publish(table, self.version(table) + 1, [path])
 
+    def compact(self, table: str, files: int | None = None) -> None:
+        """Rewrite a table's many small segments (e.g. from micro-batches) as one.
+
+        The rows are unchanged; the old segments stay readable as the older
+        version.  ``files`` sets the number of output files (default: let
+        Spark decide from the input splits).
+        """
+        version = self.version(table)
+        if len(self.segments(table, version)) <= 1:
+            return
+        rows = self.read(table, version)
+        self.replace(table, rows.coalesce(files) if files else rows)
+
     def record_run(self, input_file: str, rows_in_file: int, rows_parsed: int, bad_rows: int,
                    run_at: dt.datetime) -> DataFrame:
         """Append one audit row, id = largest id + 1; returns it."""

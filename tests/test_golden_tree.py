@@ -214,3 +214,16 @@ def test_drop_files_round_trip(spark, tree_root):
             "source_file", "source_line"]
     assert sorted(rows_of(back.select(*cols)), key=sort_key) == sorted(rows_of(events.select(*cols)), key=sort_key)
     assert back.select("drop_file", "line_no").distinct().count() == 9
+
+
+def test_store_compaction_keeps_rows(spark, tree_root):
+    store = Store.create(spark, str(tree_root / "store"))
+    tree = read_log_tree(spark, str(tree_root / "logs"))
+    allow = _allow(spark, tree_root)
+    ingest_log_tree(store, tree, allow)
+    ingest_log_tree(store, tree, allow)
+    before = sorted(rows_of(store.packages()), key=sort_key)
+    assert len(store.segments("session_packages")) > 1
+    store.compact("session_packages", files=1)
+    assert len(store.segments("session_packages")) == 1
+    assert sorted(rows_of(store.packages()), key=sort_key) == before

@@ -33,7 +33,7 @@ from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, reject
 from envpulse.plans import reports
 from envpulse.plans.dump import (dump_log_tree as dump_tree, file_quality_report as quality_report,
                                  read_written_events, scan_stats as tree_stats)
-from envpulse.plans.ingest import (cleanup_packages as cleanup_store, delete_sessions_before,
+from envpulse.plans.ingest import (delete_sessions_before,
                                    ingest_log_tree as ingest_tree, run_cleanup, upload_events)
 from envpulse.plans.views import register_views as register_all, view_row_counts
 from envpulse.sources.log_tree import LogTree, log_tree_from_tables

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import random
 
 from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
 from envpulse.functions.timestamps import utc_day
-from envpulse.operators.events import classify_lines
-from envpulse.operators.events import read_flat_events
+from envpulse.operators.events import classify_lines, read_flat_events
 from envpulse.plans import jobs
 from envpulse.plans.ingest import upload_events
 from envpulse.operators.quality import store_constraint_violations

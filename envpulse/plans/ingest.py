@@ -120,18 +120,17 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
                                  F.count_if(~F.col("allowed"))).first()
         packages_inserted, skipped = int(counts[0]), int(counts[1])
 
-        batch_sessions = dedupe_sessions(keyed).persist(StorageLevel.MEMORY_AND_DISK)
-        n_batch_sessions = batch_sessions.count()
+        # Valid events bound the number of distinct sessions from above.
+        batch_sessions = dedupe_sessions(keyed)
         added_sessions = store.append(
             SESSIONS_TABLE,
-            session_rows(new_sessions(batch_sessions, store.sessions(), n_batch_sessions), run_at))
+            session_rows(new_sessions(batch_sessions, store.sessions(), rows_parsed), run_at))
         batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
                        .select("event_hash", "package_name").distinct())
         added_packages = store.append(
             PACKAGES_TABLE,
-            new_package_pairs(batch_pairs, store.packages(), n_batch_sessions)
+            new_package_pairs(batch_pairs, store.packages(), rows_parsed)
             .withColumn("inserted_at", F.lit(run_at)))
-        batch_sessions.unpersist()
         run = store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at)
     finally:
         parsed.unpersist()

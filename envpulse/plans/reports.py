@@ -41,6 +41,11 @@ def filter_env(df: DataFrame, env: str | None) -> DataFrame:
     return df if env in ALL_ENVS else df.where(F.col("env_name") == env)
 
 
+def filter_packages(packages: DataFrame, names) -> DataFrame:
+    """Keep the watch list's package names (exact, case-sensitive); pushed to the scan."""
+    return packages.where(F.col("package_name").isin(list(names)))
+
+
 def filter_day_range(sessions: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Sessions whose UTC day (midnight) lies in [start, end].
 
@@ -118,7 +123,7 @@ def all_packages_by_env(sessions: DataFrame, packages: DataFrame, env=None) -> D
 
 def _watched_pairs(sessions, packages, names, start, end, env):
     s = filter_env(filter_time(sessions, start, end), env).select("event_hash", "event_time", "env_name", "user_id")
-    p = packages.where(F.col("package_name").isin(list(names))).select("event_hash", "package_name")
+    p = filter_packages(packages, names).select("event_hash", "package_name")
     return s.join(p, "event_hash")
 
 

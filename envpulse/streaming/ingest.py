@@ -17,14 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from envpulse.operators.events import read_flat_events
 from envpulse.operators.packages import Allowlist
 from envpulse.plans.ingest import upload_events
-from envpulse.sources.store import Store
+from envpulse.sources.store import PACKAGES_TABLE, SESSIONS_TABLE, Store
 
 BATCH_INPUT_PREFIX = "stream-batch-"
 
 
 def ingest_stream(store: Store, lines: DataFrame, checkpoint: str, allowlist: Allowlist,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest of drop lines ``(drop_file, text)`` into ``store``."""
+                  available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Start the streaming ingest of drop lines ``(drop_file, text)`` into ``store``.
+
+    Every ``compact_every`` batches the sessions and packages tables, which
+    gain one small segment per batch, are rewritten as single versions.
+    """
 
     def upload_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"{BATCH_INPUT_PREFIX}{batch_id}"
@@ -32,6 +36,9 @@ def ingest_stream(store: Store, lines: DataFrame, checkpoint: str, allowlist: Al
             return  # replay of a committed batch
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
         upload_events(store, read_flat_events(numbered), ["drop_file", "line_no"], allowlist, name)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            for table in (SESSIONS_TABLE, PACKAGES_TABLE):
+                store.compact(table)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upload_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer

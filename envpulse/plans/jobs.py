@@ -394,6 +394,11 @@ def key_package_totals(spark, folder):
                                       start=WINDOW_START, end=WINDOW_END)
 
 
+def package_adoption(spark, folder):
+    """Weekly new and cumulative adopters of the watched packages per environment."""
+    return reports.package_adoption(_sessions(spark, folder), _packages(spark, folder))
+
+
 def total_users(spark, folder):
     return reports.total_users(_sessions(spark, folder), WINDOW_START, WINDOW_END)
 

@@ -13,7 +13,7 @@ Filters are applied to stored columns so that they reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpulse.operators.ordering import broadcast_if_small
@@ -146,6 +146,29 @@ def key_package_totals(sessions: DataFrame, packages: DataFrame, names=WATCHED_P
             .orderBy(F.desc("total_sessions"), F.asc("env_name"), F.asc("package_name")))
 
 
+def package_adoption(sessions: DataFrame, packages: DataFrame, names=WATCHED_PACKAGES,
+                     env=None) -> DataFrame:
+    """Weekly new adopters of watched packages per environment.
+
+    A user adopts a package in an environment in the (Monday-start, UTC)
+    week of their first session using it there.  One row per (period_start,
+    env_name, package_name) with adopters: ``new_users`` that week and
+    ``total_users``, the running count of adopters so far.  The first-use
+    aggregation is keyed by user, so a heavily used package spreads over
+    many tasks; the running total is a window over one package's weeks.
+    """
+    s = filter_env(sessions, env).select("event_hash", "event_time", "env_name", "user_id")
+    pairs = s.join(filter_packages(packages, names).select("event_hash", "package_name"), "event_hash")
+    first_use = pairs.groupBy("env_name", "package_name", "user_id").agg(F.min("event_time").alias("first_used"))
+    weekly = (first_use.groupBy(F.to_date(F.date_trunc("week", F.col("first_used"))).alias("period_start"),
+                                "env_name", "package_name")
+              .agg(F.count(F.lit(1)).alias("new_users")))
+    running = Window.partitionBy("env_name", "package_name").orderBy("period_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (weekly.withColumn("total_users", F.sum("new_users").over(running).cast("long"))
+            .orderBy("env_name", "package_name", "period_start"))
+
+
 def total_users(sessions: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct users in range across all environments; one row, 0 when empty."""
     return filter_time(sessions, start, end).agg(F.count_distinct("user_id").alias("total_users"))

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpulse.config import work_root
 from envpulse.functions.packages import stdlib_module_names
 from envpulse.operators.events import flatten_log_events
 from envpulse.operators.ordering import settle
@@ -98,18 +99,25 @@ def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
 
 def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist: Allowlist,
                   input_file: str, run_at: dt.datetime | None = None,
-                  packages_deleted_existing: int = 0) -> UploadResult:
+                  packages_deleted_existing: int = 0, reliable: bool = False) -> UploadResult:
     """Merge flat events into the store and append one audit row.
 
     ``events`` are flat events (one per parsed line, repeats kept) with the
-    identifying columns ``id_cols``.  They are parsed once and persisted, so
-    tables and counters see the same rows.
+    identifying columns ``id_cols``.  They are parsed once, so tables and
+    counters see the same rows: kept in executor memory and local disk, or,
+    with ``reliable``, written to the session's shared checkpoint folder so
+    that a lost executor never forces a re-parse (worth it for very large
+    batches).
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     days = with_day(events)
     valid = F.col("env_name").isNotNull() & F.col("user_id").isNotNull() & F.col("day").isNotNull()
     parsed = settle(with_session_key(days.withColumn("_valid", valid)))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    if reliable:
+        work_root(store.spark)  # makes sure a checkpoint folder is set
+        parsed = parsed.checkpoint(eager=True)
+    else:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     occurrences = None
     try:
         counts = parsed.agg(F.count(F.lit(1)), F.count_if("_valid")).first()

@@ -89,3 +89,16 @@ def test_split_upload_equals_whole(spark):
                                                  read_table(spark, folder, "session_packages")))
     after = rows_of(store_constraint_violations(whole.sessions(), whole.packages()))
     assert sorted(after, key=str) == sorted(before, key=str)
+
+
+def test_reliable_upload_equals_persisted(spark):
+    folder = str(data_root() / "sf0.001")
+    lines = read_table(spark, folder, "dump_lines")
+    allow = jobs.allowlist(spark, folder)
+    a = store_over_tables(spark, new_work_dir(spark, "a"), folder)
+    b = store_over_tables(spark, new_work_dir(spark, "b"), folder)
+    ra = upload_events(a, read_flat_events(lines), ["drop_file", "line_no"], allow, "x")
+    rb = upload_events(b, read_flat_events(lines), ["drop_file", "line_no"], allow, "x", reliable=True)
+    assert rows_of(ra.summary(spark)) == rows_of(rb.summary(spark))
+    assert sorted(rows_of(a.packages().select("event_hash", "package_name"))) == \
+        sorted(rows_of(b.packages().select("event_hash", "package_name")))

@@ -47,48 +47,75 @@ _GROUPS_TEMPLATE = "\u0002" + "\u0001".join(f"${i}" for i in range(1, _N_GROUPS
 
 
 def _iso_groups(raw: Column) -> Column:
+    """The captured fields of a matching text as ints (null where absent), else null."""
     rewritten = F.regexp_replace(normalise_timestamp_text(raw), ISO_PATTERN, _GROUPS_TEMPLATE)
-    return F.when(rewritten.startswith("\u0002"),
-                  F.split(F.substring(rewritten, 2, 1 << 30), "\u0001", -1))
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), "\u0001", -1)
+    # The sign group becomes -1 or +1; every other group its number.
+    ints = F.transform(parts, lambda x, i: F.when(i == _G["sign"] - 1, F.when(x == "-", -1).otherwise(1))
+                       .when(x != "", x.cast("int")))
+    return F.when(rewritten.startswith("\u0002"), ints)
 
 
-def _day_from_groups(parts: Column) -> Column:
+def _div(a: Column, b: int) -> Column:
+    return F.floor(a / b)
+
+
+def _days_from_civil(y: Column, m: Column, d: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date (integer arithmetic)."""
+    y2 = y - F.when(m <= 2, 1).otherwise(0)
+    era = _div(y2, 400)
+    yoe = y2 - era * 400
+    doy = _div(153 * ((m + 9) % 12) + 2, 5) + d - 1
+    doe = yoe * 365 + _div(yoe, 4) - _div(yoe, 100) + doy
+    return era * 146097 + doe - 719468
+
+
+def _iso_weeks_in_year(y: Column) -> Column:
+    def p(year):
+        return F.pmod(year + _div(year, 4) - _div(year, 100) + _div(year, 400), F.lit(7))
+    return F.when((p(y) == 4) | (p(y - 1) == 3), 53).otherwise(52)
+
+
+def _day_from_groups(ints: Column) -> Column:
     def g(name: str) -> Column:
-        v = F.get(parts, _G[name] - 1)
-        return F.when(v != "", v.cast("int"))
+        return F.get(ints, _G[name] - 1)
 
     year = g("year")
+    ext = g("ext_month").isNotNull()
     month = F.coalesce(g("ext_month"), g("bas_month"))
-    dom = F.coalesce(g("ext_day"), g("bas_day"))
+    dom = F.when(ext, g("ext_day")).otherwise(g("bas_day"))
     week = g("week")
     weekday = F.coalesce(g("weekday"), F.lit(1))
 
-    month_ok = (year >= 1) & month.between(1, 12) & (dom >= 1)
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    calendar_date = F.when(month_ok, F.when(dom <= days_in_month, F.make_date(year, month, dom)))
-    jan4 = F.when(year >= 1, F.make_date(year, F.lit(1), F.lit(4)))
-    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (weekday - 1))
-    week_ok = week.between(1, 53) & weekday.between(1, 7) & (F.weekofyear(week_date) == week)
-    date = F.when(month.isNotNull(), calendar_date).when(week.isNotNull() & week_ok, week_date)
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (F.when(month.isin(4, 6, 9, 11), 30)
+                     .when(month == 2, F.when(leap, 29).otherwise(28)).otherwise(31))
+    calendar_ok = month.between(1, 12) & dom.between(1, days_in_month)
+    jan4 = _days_from_civil(year, F.lit(1), F.lit(4))
+    week_days = jan4 - F.pmod(jan4 + 3, F.lit(7)) + (week - 1) * 7 + (weekday - 1)
+    week_ok = week.between(1, _iso_weeks_in_year(year)) & weekday.between(1, 7)
+    days = (F.when(month.isNotNull() & calendar_ok, _days_from_civil(year, month, dom))
+            .when(week.isNotNull() & week_ok, week_days))
 
     hour = F.coalesce(g("hour"), F.lit(0))
     minute = F.coalesce(g("ext_min"), g("bas_min"), F.lit(0))
     second = F.coalesce(g("ext_sec"), g("bas_sec"), F.lit(0))
-    sign = F.when(F.get(parts, _G["sign"] - 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    sign = g("sign")
     offset = (F.coalesce(g("off_h"), F.lit(0)) * 3600
               + F.coalesce(g("off_ext_m"), g("off_bas_m"), F.lit(0)) * 60
               + F.coalesce(g("off_ext_s"), F.lit(0)))
-    seconds = F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60 + second - sign * offset
-    ok = ((year >= 1) & date.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
+    seconds = days.cast("long") * 86400 + hour * 3600 + minute * 60 + second - sign * offset
+    ok = ((year >= 1) & days.isNotNull() & (hour < 24) & (minute < 60) & (second < 60)
           & (offset < 86400))
-    return F.when(parts.isNotNull() & ok, F.date_from_unix_date(F.floor(seconds / 86400).cast("int")))
+    return F.when(ints.isNotNull() & ok, F.date_from_unix_date(_div(seconds, 86400).cast("int")))
 
 
 def with_utc_day(df: DataFrame, src: str, out: str = "day") -> DataFrame:
     """Add ``out``: the UTC date of the ISO timestamp text in ``src`` (null when invalid).
 
-    The regex runs once per row in its own projection; the date arithmetic
-    reads the captured parts in the next one.
+    The regex runs once per row in its own projection, which turns the
+    captures into an int array; the next one does integer date arithmetic on
+    it (no date formatter or calendar object per row).
     """
     tmp = f"_{out}_iso_parts"
     return df.withColumn(tmp, _iso_groups(F.col(src))).withColumn(out, _day_from_groups(F.col(tmp))).drop(tmp)

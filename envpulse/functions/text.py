@@ -87,11 +87,18 @@ def as_scalar_text(v: Column) -> Column:
 
 
 def as_string_array(v: Column) -> Column:
-    """A JSON array's elements, strings kept and others null; [] for non-arrays."""
-    arr = F.try_variant_get(v, "$", "array<variant>")  # null unless a JSON array
-    strings = F.transform(arr, lambda x: F.when(json_kind(x) == "STRING",
-                                                F.try_variant_get(x, "$", "string")))
-    return F.coalesce(strings, F.array().cast("array<string>"))
+    """A JSON array's elements, strings kept and others null; [] for non-arrays.
+
+    Arrays holding only strings and nulls (the usual case) are cast in one
+    step; only mixed arrays are checked element by element.
+    """
+    kind = json_kind(v)
+    plain = F.try_variant_get(v, "$", "array<string>")
+    mixed = F.transform(F.try_variant_get(v, "$", "array<variant>"),
+                        lambda x: F.when(json_kind(x) == "STRING", F.try_variant_get(x, "$", "string")))
+    arr = (F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), plain)
+           .when(kind.startswith("ARRAY<"), mixed))
+    return F.coalesce(arr, F.array().cast("array<string>"))
 
 
 def is_truthy(v: Column) -> Column:

@@ -128,3 +128,15 @@ def test_line_numbers_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: t for i, t in enumerate(lines)}
+
+
+def test_package_arrays(spark):
+    from envpulse.operators.events import read_flat_events
+
+    cases = {'{"packages":["a",null,"b"]}': ["a", None, "b"], '{"packages":[]}': [],
+             '{"packages":[1,"x",true,{"k":1},[2],null]}': [None, "x", None, None, None, None],
+             '{"packages":"numpy"}': [], '{"packages":{"a":1}}': [], '{"packages":[null]}': [None], "{}": [],
+             '{"packages":["\\u00e9"," a.b "]}': ["é", " a.b "]}
+    df = spark.createDataFrame([("d", i, t) for i, t in enumerate(cases)], "drop_file string, line_no int, text string")
+    got = {r.line_no: r.packages for r in read_flat_events(df).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())

@@ -128,7 +128,7 @@ def explode_packages(keyed: DataFrame, id_cols: list[str]) -> DataFrame:
 
 def dedupe_packages(exploded: DataFrame, allowlist: Allowlist) -> DataFrame:
     """Distinct allowed ``(event_hash, package_name)`` pairs over all events."""
-    return allowlist.keep(exploded.select("event_hash", "package_name")).distinct()
+    return allowlist.keep(exploded.select("event_hash", "package_name")).distinct().select("event_hash", "package_name")
 
 
 def untracked_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:

@@ -100,7 +100,7 @@ SESSION_COLUMNS = ["event_hash", "event_time", "env_name", "user_id", "source_fi
 # -- parsing the drops ----------------------------------------------------
 def read_flat_events(spark, folder):
     """Flat events of the NDJSON drops, blank and malformed lines dropped."""
-    return flat_events(spark, folder)
+    return flat_events(spark, folder).drop("arrived_at")
 
 
 def event_days(spark, folder):
@@ -137,7 +137,7 @@ def dedupe_sessions(spark, folder):
 def dedupe_packages(spark, folder):
     """Distinct allowed (session, package) pairs of the drops."""
     exploded = explode_names(keyed_events(spark, folder), DROP_ID)
-    return dedupe_pairs(exploded, allowlist(spark, folder))
+    return dedupe_pairs(exploded, allowlist(spark, folder)).select("event_hash", "package_name")
 
 
 def late_events_by_drop(spark, folder):

@@ -16,7 +16,8 @@ WHITESPACE_CHARS = (
 # Appended after the line when it is wrapped in a JSON array; a value no real
 # line ends with, so "[line, sentinel]" parses to two elements only when the
 # line holds exactly one JSON value.
-_SENTINEL = '"\\u0000envpulse-end-of-line\\u0000"'
+_SENTINEL_VALUE = "\x00envpulse-end-of-line\x00"
+_SENTINEL = '"\\u0000envpulse-end-of-line\\u0000"'  # the same value as JSON text
 
 
 def py_strip(col: Column) -> Column:
@@ -49,7 +50,7 @@ def json_record(stripped: Column) -> Column:
         stripped.contains("\\u0000"),
         F.json_array_length(F.concat(F.lit("["), stripped, F.lit("]"))) == 1,
     ).otherwise(F.lit(True))
-    ok = stripped.startswith("{") & (tail == F.lit("\x00envpulse-end-of-line\x00")) & exact_one
+    ok = stripped.startswith("{") & (tail == F.lit(_SENTINEL_VALUE)) & exact_one
     return F.when(ok, wrapped)
 
 

@@ -160,13 +160,10 @@ def cleanup_packages(store: Store, allowlist: Allowlist) -> DataFrame:
     current = store.read(PACKAGES_TABLE, version)
     name = F.col("package_name")
     internal = (F.substring(name, 1, 1) == "_") | name.isin(sorted(stdlib_module_names()))
-    candidates = current.withColumn("_internal", internal)
-    if allowlist.active:
-        flagged = (candidates.join(allowlist._side().withColumn("_listed", F.lit(True)), "package_name", "left")
-                   .withColumn("_drop", F.col("_internal") | F.col("_listed").isNull()))
-    else:
-        flagged = candidates.withColumn("_drop", F.col("_internal"))
-    store.replace(PACKAGES_TABLE, flagged.where(~F.col("_drop")).drop("_internal", "_listed", "_drop"))
+    # An inactive (empty) allowlist flags every name as listed.
+    flagged = (allowlist.flag(current, "_listed")
+               .withColumn("_drop", internal | ~F.col("_listed")))
+    store.replace(PACKAGES_TABLE, flagged.where(~F.col("_drop")).drop("_listed", "_drop"))
     # ``current`` is pinned to the old version, so this recomputes the same rows.
     return flagged.where(F.col("_drop")).select("event_hash", "package_name")
 

@@ -72,9 +72,9 @@ class Allowlist:
         """Add boolean ``name``: whether ``package_name`` is allowed (always true when inactive)."""
         if not self.active:
             return df.withColumn(name, F.lit(True))
-        side = self._side().withColumn("_listed", F.lit(True))
+        side = self._side().withColumn("_in_allowlist", F.lit(True))
         return (df.join(side, "package_name", "left")
-                .withColumn(name, F.col("_listed").isNotNull()).drop("_listed"))
+                .withColumn(name, F.col("_in_allowlist").isNotNull()).drop("_in_allowlist"))
 
     def reject(self, df: DataFrame) -> DataFrame:
         """Rows whose ``package_name`` is not allowed (none when inactive)."""

@@ -46,13 +46,14 @@ def dedupe_sessions(keyed: DataFrame) -> DataFrame:
     """One row per session key: UTC midnight, env, user and the least source file.
 
     The least ``source_file`` compares paths part by part (the order files
-    are read in), ignoring nulls.  ``min_by`` is a partial aggregate, so a
-    hot user-day is combined map-side before the shuffle.
+    are read in), ignoring nulls.  Events first collapse to distinct
+    (session, file) pairs in a hash aggregate, combined map-side, so a hot
+    user-day shrinks before any shuffle; the part-by-part minimum then runs
+    on those few rows per session.
     """
-    return (keyed.groupBy("event_hash")
-            .agg(F.first("day").alias("day"),
-                 F.first("env_name").alias("env_name"),
-                 F.first("user_id").alias("user_id"),
-                 F.min_by("source_file", path_order(F.col("source_file"))).alias("source_file"))
+    keys = ["event_hash", "day", "env_name", "user_id"]
+    per_file = keyed.select(*keys, "source_file").distinct()
+    return (per_file.groupBy(*keys)
+            .agg(F.min_by("source_file", path_order(F.col("source_file"))).alias("source_file"))
             .select("event_hash", F.col("day").cast("timestamp").alias("event_time"),
                     "env_name", "user_id", "source_file"))

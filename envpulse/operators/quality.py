@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LATE_AFTER_DAYS = 7
@@ -49,6 +49,20 @@ def late_events_by_drop(valid: DataFrame, late_after_days: int = LATE_AFTER_DAYS
                  F.max(lag).cast("long").alias("max_lag_days")))
 
 
+def arrival_lag_histogram(valid: DataFrame) -> DataFrame:
+    """Valid drop events per whole-day lag between arrival date and event day.
+
+    ``(lag_days, events, events_up_to)``: ``events_up_to`` counts events
+    with at most that lag, i.e. what a watermark of ``lag_days`` would keep.
+    The group key is small (one row per distinct lag), so the running total
+    is a window over that small result.
+    """
+    lag = F.datediff(F.to_date("arrived_at"), F.col("day")).cast("long")
+    counts = valid.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("events"))
+    upto = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("events_up_to", F.sum("events").over(upto).cast("long")).orderBy("lag_days")
+
+
 def store_constraint_violations(sessions: DataFrame, packages: DataFrame) -> DataFrame:
     """Every violation of the store's keys and not-null rules, one row each.
 

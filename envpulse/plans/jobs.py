@@ -26,6 +26,7 @@ from envpulse.operators.packages import (Allowlist, dedupe_packages as dedupe_pa
                                          explode_packages as explode_names, load_allowlist as allowlist_names,
                                          missing_spec_files, parse_package_specs as spec_names,
                                          untracked_package_counts as untracked_counts)
+from envpulse.operators.quality import arrival_lag_histogram as lag_histogram
 from envpulse.operators.quality import drop_quality_report as drop_quality
 from envpulse.operators.quality import late_events_by_drop as lateness, store_constraint_violations as violations
 from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, rejected_events, valid_events,
@@ -145,6 +146,11 @@ def late_events_by_drop(spark, folder):
     return lateness(valid_events(flat_events(spark, folder)))
 
 
+def drop_arrival_lag_histogram(spark, folder):
+    """Valid drop events per day of lag between event and arrival."""
+    return lag_histogram(valid_events(flat_events(spark, folder)))
+
+
 def drop_quality_report(spark, folder):
     """Per drop: line kinds and how many events can become sessions."""
     return drop_quality(_t(spark, folder, "dump_lines"))

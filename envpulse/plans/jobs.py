@@ -311,91 +311,113 @@ def load_allowlist(spark, folder):
 
 # -- store views and reports ---------------------------------------------
 def daily_usage(spark, folder):
+    """Daily sessions (distinct fingerprints) and active users per environment."""
     return u.daily_usage(_sessions(spark, folder))
 
 
 def package_daily_usage(spark, folder):
+    """Daily session-package pairs and distinct users per environment and package."""
     return u.package_daily_usage(_sessions(spark, folder), _packages(spark, folder))
 
 
 def usage_daily(spark, folder):
+    """Per-day sessions and unique users per environment."""
     return u.usage(_sessions(spark, folder), "day")
 
 
 def usage_weekly(spark, folder):
+    """Per-week (Monday start) sessions and unique users per environment."""
     return u.usage(_sessions(spark, folder), "week")
 
 
 def usage_monthly(spark, folder):
+    """Per-month sessions and unique users per environment."""
     return u.usage(_sessions(spark, folder), "month")
 
 
 def usage_daily_total(spark, folder):
+    """Per-day sessions and unique users across environments."""
     return u.usage(_sessions(spark, folder), "day", by_env=False)
 
 
 def usage_weekly_total(spark, folder):
+    """Per-week sessions and unique users across environments."""
     return u.usage(_sessions(spark, folder), "week", by_env=False)
 
 
 def usage_monthly_total(spark, folder):
+    """Per-month sessions and unique users across environments."""
     return u.usage(_sessions(spark, folder), "month", by_env=False)
 
 
 def approx_usage_monthly(spark, folder):
+    """Approximate (HyperLogLog) monthly unique users per environment."""
     return u.approx_unique_users(_sessions(spark, folder), "month")
 
 
 def approx_total_users(spark, folder):
+    """Approximate (HyperLogLog) weekly unique users across environments."""
     return u.approx_unique_users(_sessions(spark, folder), "week", by_env=False)
 
 
 def package_usage_by_env(spark, folder):
+    """All-time session-package pairs per environment and package."""
     return u.package_usage_by_env(_sessions(spark, folder), _packages(spark, folder))
 
 
 def package_ranking_by_env(spark, folder):
+    """Packages ranked within each environment by all-time uses, ties by name."""
     return u.package_ranking_by_env(_sessions(spark, folder), _packages(spark, folder))
 
 
 def sessions_by_env(spark, folder):
+    """Stored session rows per environment."""
     return u.sessions_by_env(_sessions(spark, folder))
 
 
 def session_count(spark, folder):
+    """The number of stored session rows."""
     return u.session_count(_sessions(spark, folder))
 
 
 def store_constraint_violations(spark, folder):
+    """Every violation of the store's keys and not-null rules."""
     return violations(_sessions(spark, folder), _packages(spark, folder))
 
 
 def active_users_by_env(spark, folder):
+    """Daily active users of the chosen environment in the report window."""
     return reports.active_users_by_env(_sessions(spark, folder), DAY_WINDOW_START, WINDOW_END, CHOSEN_ENV)
 
 
 def sessions_over_time(spark, folder):
+    """Daily sessions per environment in the report window."""
     return reports.sessions_over_time(_sessions(spark, folder), DAY_WINDOW_START, WINDOW_END)
 
 
 def top_users(spark, folder):
+    """The 30 users with most session rows in the report window."""
     return reports.top_users(_sessions(spark, folder), _packages(spark, folder), WINDOW_START, WINDOW_END)
 
 
 def unique_users_by_env(spark, folder):
+    """Distinct users per environment in the report window, largest first."""
     return reports.unique_users_by_env(_sessions(spark, folder), WINDOW_START, WINDOW_END)
 
 
 def all_packages_by_env(spark, folder):
+    """The package ranking without underscore names (ranks kept)."""
     return reports.all_packages_by_env(_sessions(spark, folder), _packages(spark, folder))
 
 
 def key_package_usage(spark, folder):
+    """Daily distinct users of each watched package in the report window."""
     return reports.key_package_usage(_sessions(spark, folder), _packages(spark, folder),
                                      start=WINDOW_START, end=WINDOW_END)
 
 
 def key_package_totals(spark, folder):
+    """Watched-package users and sessions per environment in the report window."""
     return reports.key_package_totals(_sessions(spark, folder), _packages(spark, folder),
                                       start=WINDOW_START, end=WINDOW_END)
 
@@ -406,14 +428,17 @@ def package_adoption(spark, folder):
 
 
 def total_users(spark, folder):
+    """Distinct users across all environments in the report window."""
     return reports.total_users(_sessions(spark, folder), WINDOW_START, WINDOW_END)
 
 
 def list_envs(spark, folder):
+    """Every stored environment, sorted."""
     return reports.list_envs(_sessions(spark, folder))
 
 
 def user_package_counts(spark, folder):
+    """Distinct packages per user of the chosen environment in the report window."""
     return reports.user_package_counts(_sessions(spark, folder), _packages(spark, folder),
                                        WINDOW_START, WINDOW_END, CHOSEN_ENV)
 

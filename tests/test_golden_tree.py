@@ -227,3 +227,18 @@ def test_store_compaction_keeps_rows(spark, tree_root):
     store.compact("session_packages", files=1)
     assert len(store.segments("session_packages")) == 1
     assert sorted(rows_of(store.packages()), key=sort_key) == before
+
+
+def test_awkward_folder_names(spark, tmp_path):
+    root = tmp_path / "logs"
+    names = ["ml+gpu", "my env", "_hidden", "océan", ".dot", "ocean", "ocean-1"]
+    for i, env in enumerate(names):
+        _write(root / env / f"u{i}" / "imports.jsonl",
+               [json.dumps({"user": f"u{i}", "timestamp": "2024-01-07T01:00:00Z", "packages": ["numpy"]})])
+    tree = read_log_tree(spark, str(root))
+    got = sorted(rows_of(tree.scan().select("source_file", "env_name", "path_user", "source_line")))
+    want = sorted((f"{root}/{env}/u{i}/imports.jsonl", env, f"u{i}", 1) for i, env in enumerate(names))
+    assert got == want
+    ranked = [r[0] for r in tree.ranked_files().orderBy("file_rank").select("env_name").collect()]
+    assert ranked.index("ocean") < ranked.index("ocean-1")
+    assert rows_of(scan_stats(tree)) == [(len(names), len(names), 0)]

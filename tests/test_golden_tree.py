@@ -96,6 +96,9 @@ def test_missing_root(spark, tmp_path):
         read_log_tree(spark, str(tmp_path / "absent"))
     empty = read_log_tree(spark, str(tmp_path / "absent"), allow_missing=True)
     assert empty.scan().count() == 0 and empty.files().count() == 0
+    (tmp_path / "bare" / "envA").mkdir(parents=True)
+    bare = read_log_tree(spark, str(tmp_path / "bare"))
+    assert bare.scan().count() == 0 and bare.files().count() == 0
 
 
 def test_ingest_and_rerun(spark, tree_root):

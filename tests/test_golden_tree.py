@@ -245,3 +245,15 @@ def test_awkward_folder_names(spark, tmp_path):
     ranked = [r[0] for r in tree.ranked_files().orderBy("file_rank").select("env_name").collect()]
     assert ranked.index("ocean") < ranked.index("ocean-1")
     assert rows_of(scan_stats(tree)) == [(len(names), len(names), 0)]
+
+
+def test_old_versions_stay_readable(spark, tree_root):
+    store = Store.create(spark, str(tree_root / "store"))
+    tree = read_log_tree(spark, str(tree_root / "logs"))
+    ingest_log_tree(store, tree, Allowlist(None))
+    version = store.version("session_packages")
+    before = sorted(rows_of(store.packages()), key=sort_key)
+    cleanup_packages(store, _allow(spark, tree_root)).count()
+    assert store.version("session_packages") == version + 1
+    assert sorted(rows_of(store.read("session_packages", version)), key=sort_key) == before
+    assert store.packages().count() == 6

@@ -257,3 +257,18 @@ def test_old_versions_stay_readable(spark, tree_root):
     assert store.version("session_packages") == version + 1
     assert sorted(rows_of(store.read("session_packages", version)), key=sort_key) == before
     assert store.packages().count() == 6
+
+
+def test_retention_delete_cascades(spark, tree_root):
+    from envpulse.operators.quality import store_constraint_violations
+    from envpulse.plans.ingest import delete_sessions_before
+
+    store = Store.create(spark, str(tree_root / "store"))
+    ingest_log_tree(store, read_log_tree(spark, str(tree_root / "logs")), _allow(spark, tree_root))
+    removed = sorted(rows_of(delete_sessions_before(store, "2024-01-08 00:00:00")))
+    old = [k for k in PACKAGES if k[0] == "2024-01-07"]
+    assert removed == sorted((HASHES[k], p) for k in old for p in PACKAGES[k])
+    assert {r.event_hash for r in store.sessions().collect()} == {
+        HASHES[("2024-01-08", "envA", "alice")], HASHES[("2024-02-01", "envA", "bob")]}
+    assert rows_of(store.packages().select("package_name")) == [("xarray",)]
+    assert store_constraint_violations(store.sessions(), store.packages()).count() == 0

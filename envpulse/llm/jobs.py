@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
-from envpulse.llm import decontamination, language_id, packing, pseudonyms, simhash, token_files
+from envpulse.llm import decontamination, language_id, licenses, packing, passages, pseudonyms, quality, simhash, token_files, vector_search
 from envpulse.sources.tables import table_path
 
 #: Setting that holds the key of the pseudonyms, so that runs agree; unset: a new key for each run.
@@ -90,3 +90,27 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the packed training sequences."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of them is held out from learning."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    known = labels.where(fold(F.col("doc_id"), 4) != 2).select("doc_id", F.col("quality").alias("label"))
+    score = quality.fit_rules(docs.join(known, "doc_id")).score(F.col("text"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from envpulse.config import work_root
 
 #: Text handled at once by one task; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from envpulse.llm.batches import slices
-from envpulse.llm.token_encoding import with_end, word_encoder
+from envpulse.llm.token_encoding import word_encoder
 
 CAPACITY = 4096
 #: Tokens that a task packs together; more leave less slack and take more memory.
@@ -148,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", t
 
         for batch in batches:
             for part in slices(batch, "text"):
-                flat, added = with_end(*encoder.encode(part.column("text")), end_id)
+                flat, added = encoder.encode(part.column("text"), end_id)
                 keys += part.column("doc_id").to_pylist()
                 flats.append(flat)
                 sizes += added.tolist()

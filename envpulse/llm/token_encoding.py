@@ -8,6 +8,7 @@ start of a word after a space.  So each distinct word is encoded once by the
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,34 +41,28 @@ class WordEncoder:
     def forget(self) -> None:
         self.code: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # word k has the ids from ends[k] to ends[k + 1]
+        self.ends = np.zeros(1 << 16, np.int32)  # word k has the ids from ends[k] to ends[k + 1]
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words not met before; a word with marks at its end is its stem and the marks."""
-        parts: dict[str, list[int]] = {}
-        cut = []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            whole = len(stem) == len(word) or not stem[-1:].isalpha()
-            cut.append((self.before + (word if whole else stem), "" if whole else word[len(stem):]))
-            parts.update(dict.fromkeys(cut[-1], ()))
-        parts = dict(zip(parts, self._encode(list(parts)), strict=True))
-        new = [parts[a] + parts[b] for a, b in cut]
-        known, end = len(self.code), int(self.ends[len(self.code)])
-        ends = end + np.cumsum([len(x) for x in new])
-        while len(self.ends) <= known + len(new):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ends[known + 1:known + 1 + len(new)] = ends
-        self.ids[end:ends[-1]] = np.concatenate([np.array(x, np.uint32) for x in new])
-        self.code.update(zip(words, range(known, known + len(new)), strict=True))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` (null: empty) one after another, and the ids of each text."""
+    def _codes(self, pieces: list[str]) -> np.ndarray:
+        """Numbers of the pieces, of which the new ones are encoded first."""
+        if new := [x for x in dict.fromkeys(pieces) if x not in self.code]:
+            made = self._encode(new)
+            known, end = len(self.code), int(self.ends[len(self.code)])
+            ends = end + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
+            while len(self.ends) <= known + len(new):
+                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            while len(self.ids) < ends[-1]:
+                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+            self.ends[known + 1:known + 1 + len(new)] = ends
+            self.ids[end:ends[-1]] = np.fromiter(chain.from_iterable(made), np.uint32, ends[-1] - end)
+            self.code.update(zip(new, range(known, known + len(new))))
+        return np.fromiter(map(self.code.__getitem__, pieces), np.int32, len(pieces))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` (null: empty), each followed by ``end_id``, and the number of each text's ids."""
         if len(self.code) > WORDS_KEPT:
             self.forget()
         texts = pc.fill_null(texts, "")
@@ -77,29 +72,29 @@ class WordEncoder:
             odd |= pc.starts_with(texts, " ").to_numpy(zero_copy_only=False)
         plain = pc.if_else(pa.array(odd), "", texts) if odd.any() else texts
         words = pc.split_pattern(plain, " ")
+        first = 2 * (words.offsets.to_numpy() - words.offsets[0].as_py())
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.code]:
-            self._learn(new)
-        code = np.fromiter(map(self.code.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        # A word is its stem and the marks at its end, if the stem ends in a letter or digit.
+        stems = pc.utf8_rtrim(coded.dictionary, MARKS)
+        stems = pc.if_else(pc.match_substring_regex(stems, r"[\pL\pN]\z"), stems, coded.dictionary)
+        whole, stems = (x.to_numpy(zero_copy_only=False).tolist() for x in (coded.dictionary, stems))
+        marks = [w[len(x):] for w, x in zip(whole, stems)]
+        pairs = np.stack([self._codes([self.before + x for x in stems]), self._codes(marks)], axis=1)
+        code = pairs[coded.indices.to_numpy()].ravel()
         size = self.ends[code + 1] - self.ends[code]
-        first = words.offsets.to_numpy() - words.offsets[0].as_py()
         if self.keeps_spaces:  # the first word of a text has no space before it
-            opening = self._encode([t[:t.find(" ")] if " " in t else t for t in plain.to_pylist()])
-            size[first[:-1]] = 0
-        total = np.concatenate([[0], np.cumsum(size)])
-        flat = self.ids[np.arange(total[-1]) + np.repeat(self.ends[code] - total[:-1], size)]
-        at = total[first]
-        if not self.keeps_spaces:
-            return flat, np.diff(at)
-        whole = dict(zip(np.flatnonzero(odd).tolist(), self._encode(texts.filter(pa.array(odd)).to_pylist())))
-        pieces, sizes = [], np.zeros(len(texts), np.int64)
-        for k, start in enumerate(opening):
-            head = np.array(whole.get(k, start), np.uint32)
-            rest = flat[at[k]:at[k + 1]]
-            pieces += [head, rest]
-            sizes[k] = len(head) + len(rest)
-        return np.concatenate(pieces) if pieces else np.empty(0, np.uint32), sizes
+            size[first[:-1]] = size[first[:-1] + 1] = 0
+        total = np.cumsum(size, dtype=np.int32)
+        flat = self.ids[np.arange(total[-1] if len(total) else 0, dtype=np.int32) + np.repeat(self.ends[code] - total + size, size)]
+        at = np.concatenate([[0], total])[first]
+        heads = [[]] * len(texts)
+        if self.keeps_spaces:
+            heads = self._encode([x if alone else x.partition(" ")[0] for x, alone in zip(texts.to_pylist(), odd)])
+        # Between two texts stand the end of the first and the head of the second.
+        sizes = np.fromiter(map(len, heads), np.int64, len(heads))
+        between = np.fromiter(chain.from_iterable([end_id, *x] for x in heads), np.uint32, len(heads) + sizes.sum())
+        joined = np.insert(flat, np.repeat(at[:-1], sizes + 1), between)
+        return np.append(joined[1:], np.uint32(end_id)), np.diff(at) + sizes + 1
 
 
 _ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
@@ -111,9 +106,3 @@ def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
         _ENCODERS[path, keeps_spaces] = WordEncoder(path, keeps_spaces)
     return _ENCODERS[path, keeps_spaces]
 
-
-def with_end(flat: np.ndarray, sizes: np.ndarray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Put ``end_id`` after the ids of each text."""
-    if end_id is None:
-        return flat, sizes
-    return np.insert(flat, np.cumsum(sizes), end_id).astype(np.uint32), sizes + 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from envpulse.llm.batches import append_columns
-from envpulse.llm.token_encoding import WordEncoder, with_end, word_encoder
+from envpulse.llm.token_encoding import WordEncoder, word_encoder
 
 #: Bytes of a row group and of a page.
 ROW_GROUP, PAGE = 16 << 20, 256 << 10
@@ -27,7 +27,7 @@ FILE_BYTES = 16 << 20
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, files: int, doc_id: str = "doc_id", text: str = "text",
-                 end_id: int | None = 2, keeps_spaces: bool = True) -> None:
+                 end_id: int = 2, keeps_spaces: bool = True) -> None:
     """Encode every text and write ``doc_id, part, start_in_part, n_tokens, ids`` to ``path``.
 
     ``part`` numbers the files in document order and ``start_in_part`` counts
@@ -47,7 +47,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, files: int, doc_
 
         def compute(texts: pa.Array) -> list:
             nonlocal before
-            flat, sizes = with_end(*encoder.encode(texts), end_id)
+            flat, sizes = encoder.encode(texts, end_id)
             at = np.concatenate([[0], np.cumsum(sizes)])
             starts, before = before + at[:-1], before + int(at[-1])
             return [np.full(len(sizes), part), starts, sizes, pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat.view(np.int32)))]

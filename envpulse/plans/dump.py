@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpulse.operators.events import BAD, BLANK, EVENT, classify_lines, flatten_log_events
@@ -13,16 +13,33 @@ from envpulse.sources.log_tree import LogTree
 def write_events(events: DataFrame, path: str) -> None:
     """Write flat events as NDJSON: keys sorted, nulls explicit.
 
-    ``path`` must not exist yet: a new dump replaces an earlier one by being
-    written to a new folder, never by deleting the old output.
+    Each dump is a numbered folder below ``path``.  Readers take the newest
+    complete one, so a new dump replaces the earlier without deleting it.
     """
+    number = max([0, *_dumps(events.sparkSession, path)]) + 1
     (events.select(*sorted(FLAT_EVENT.fieldNames()))
-     .write.mode("errorifexists").option("ignoreNullFields", False).json(path))
+     .write.mode("errorifexists").option("ignoreNullFields", False).json(f"{path}/dump-{number:06d}"))
+
+
+def _dumps(spark: SparkSession, path: str, complete: bool = False) -> list[int]:
+    """Numbers of the dumps below ``path``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/dump-*" + "/_SUCCESS" * complete)
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [(f.getPath().getParent() if complete else f.getPath()).getName() for f in found]
+    return [int(name.removeprefix("dump-")) for name in names]
+
+
+def latest_dump(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete dump below ``path``."""
+    numbers = _dumps(spark, path, complete=True)
+    if not numbers:
+        raise FileNotFoundError(f"no dump below {path}")
+    return f"{path}/dump-{max(numbers):06d}"
 
 
 def read_written_events(spark, path: str) -> DataFrame:
     """Read a dump back with the flat-event schema."""
-    return spark.read.schema(FLAT_EVENT).json(path).select(*FLAT_EVENT.fieldNames())
+    return spark.read.schema(FLAT_EVENT).json(latest_dump(spark, path)).select(*FLAT_EVENT.fieldNames())
 
 
 def dump_log_tree(tree: LogTree, path: str | None = None, max_files: int = 0) -> DataFrame:

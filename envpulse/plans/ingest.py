@@ -99,8 +99,9 @@ def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
 
 def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist: Allowlist,
                   input_file: str, run_at: dt.datetime | None = None,
-                  packages_deleted_existing: int = 0, reliable: bool = False) -> UploadResult:
-    """Merge flat events into the store and append one audit row.
+                  packages_deleted_existing: int = 0, reliable: bool = False,
+                  audited: bool = False) -> UploadResult:
+    """Merge flat events into the store and append one audit row, unless ``audited`` before.
 
     ``events`` are flat events (one per parsed line, repeats kept) with the
     identifying columns ``id_cols``.  They are parsed once, so tables and
@@ -139,7 +140,8 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
             PACKAGES_TABLE,
             new_package_pairs(batch_pairs, store.packages(), rows_parsed)
             .withColumn("inserted_at", F.lit(run_at)))
-        run = store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at)
+        run = (store.runs().where(F.col("input_file") == input_file) if audited else
+               store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at))
     finally:
         parsed.unpersist()
         if occurrences is not None:
@@ -162,7 +164,7 @@ def cleanup_packages(store: Store, allowlist: Allowlist) -> DataFrame:
     internal = (F.substring(name, 1, 1) == "_") | name.isin(sorted(stdlib_module_names()))
     # An inactive (empty) allowlist flags every name as listed.
     flagged = (allowlist.flag(current, "_listed")
-               .withColumn("_drop", internal | ~F.col("_listed")))
+               .withColumn("_drop", F.coalesce(internal | ~F.col("_listed"), F.lit(False))))
     store.replace(PACKAGES_TABLE, flagged.where(~F.col("_drop")).drop("_listed", "_drop"))
     # ``current`` is pinned to the old version, so this recomputes the same rows.
     return flagged.where(F.col("_drop")).select("event_hash", "package_name")
@@ -171,8 +173,7 @@ def cleanup_packages(store: Store, allowlist: Allowlist) -> DataFrame:
 def run_cleanup(store: Store, allowlist: Allowlist, run_at: dt.datetime | None = None) -> DataFrame:
     """The maintenance run: cleanup, then an all-zero audit row for ``/dev/null``."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    deleted = cleanup_packages(store, allowlist).persist(StorageLevel.MEMORY_AND_DISK)
-    deleted.count()
+    deleted = cleanup_packages(store, allowlist)
     store.record_run("/dev/null", 0, 0, 0, run_at)
     return deleted
 
@@ -180,15 +181,16 @@ def run_cleanup(store: Store, allowlist: Allowlist, run_at: dt.datetime | None =
 def delete_sessions_before(store: Store, cutoff: str) -> DataFrame:
     """Retention delete: sessions before ``cutoff`` and all their package rows.
 
-    Writes both tables as new versions (sessions first) and returns the
-    removed package rows.  Orphans of other sessions are left alone.
+    Writes both tables as new versions and returns the removed package rows.
+    Packages go first: a run stopped in between leaves the old sessions to be
+    found by the next one, and no packages without a session.
     """
     s_version, p_version = store.version(SESSIONS_TABLE), store.version(PACKAGES_TABLE)
     sessions, packages = store.read(SESSIONS_TABLE, s_version), store.read(PACKAGES_TABLE, p_version)
     old = F.col("event_time") < F.lit(cutoff).cast("timestamp")
     deleted_keys = sessions.where(old).select("event_hash")
-    store.replace(SESSIONS_TABLE, sessions.where(~old | F.col("event_time").isNull()))
     store.replace(PACKAGES_TABLE, packages.join(deleted_keys, "event_hash", "left_anti"))
+    store.replace(SESSIONS_TABLE, sessions.where(~old | F.col("event_time").isNull()))
     return packages.join(deleted_keys, "event_hash", "left_semi").select("event_hash", "package_name")
 
 

@@ -37,7 +37,7 @@ from envpulse.plans.dump import (dump_log_tree as dump_tree, file_quality_report
 from envpulse.plans.ingest import (delete_sessions_before,
                                    ingest_log_tree as ingest_tree, run_cleanup, upload_events)
 from envpulse.plans.views import register_views as register_all, view_row_counts
-from envpulse.sources.log_tree import LogTree, log_tree_from_tables
+from envpulse.sources.log_tree import LogTree, MissingLogRoot, log_tree_from_tables, read_log_tree
 from envpulse.sources.store import Store, store_over_tables
 from envpulse.sources.tables import read_table
 
@@ -211,12 +211,19 @@ def scan_first_files(spark, folder):
 
 
 def scan_missing_root(spark, folder):
-    """Scan with a missing root allowed: empty typed input when the tree is absent."""
-    tree = log_tree(spark, folder)
-    present = tree.listing.limit(1).count() > 0
-    if not present:
-        return spark.createDataFrame([], tree.scan().schema)
-    return tree.scan()
+    """What a scan of an absent root gives: an error, or no lines where that is allowed.
+
+    One row for the table's tree and one for each way to read a root that isn't there.
+    """
+    absent = new_work_dir(spark, "absent-root")
+    try:
+        read_log_tree(spark, absent)
+        refused = False
+    except MissingLogRoot:
+        refused = True
+    count = lambda tree, name, error: tree.scan().agg(F.lit(name).alias("root"), F.lit(error).alias("refused"), F.count("*").alias("n_lines"))
+    empty = read_log_tree(spark, absent, allow_missing=True)
+    return count(log_tree(spark, folder), "present", False).union(count(empty, "absent", refused)).union(count(empty, "absent, allowed", False))
 
 
 def quarantine_bad_lines(spark, folder):

@@ -125,7 +125,7 @@ def number_lines(lines: DataFrame, file_col: str) -> DataFrame:
 
 def _decoded_path(uri: Column) -> Column:
     # _metadata.file_path is a percent-encoded URI; '+' must survive decoding.
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:", "")
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
 def read_log_tree(spark: SparkSession, root: str, allow_missing: bool = False) -> LogTree:

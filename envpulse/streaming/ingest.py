@@ -3,8 +3,9 @@
 Each micro-batch is uploaded like a batch file: new sessions first, then
 new package pairs (both anti-joined against the store, so lateness is
 unbounded and nothing is dropped for its age), then one audit row named
-after the batch id.  A batch replayed after a failure finds its rows and its
-audit row already stored and adds nothing.  No watermark is used: the
+after the stream and the batch id.  A batch replayed after a failure finds its
+rows and its audit row already stored and adds nothing.  A stream with a new
+checkpoint is another stream, whose batches are numbered anew.  No watermark is used: the
 store itself is the state.
 """
 
@@ -31,11 +32,11 @@ def ingest_stream(store: Store, lines: DataFrame, checkpoint: str, allowlist: Al
     """
 
     def upload_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"{BATCH_INPUT_PREFIX}{batch_id}"
-        if store.runs().where(F.col("input_file") == name).limit(1).count():
-            return  # replay of a committed batch
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        name = f"{BATCH_INPUT_PREFIX}{stream}-{batch_id}"
+        audited = store.runs().where(F.col("input_file") == name).limit(1).count() > 0
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
-        upload_events(store, read_flat_events(numbered), ["drop_file", "line_no"], allowlist, name)
+        upload_events(store, read_flat_events(numbered), ["drop_file", "line_no"], allowlist, name, audited=audited)
         if compact_every and (batch_id + 1) % compact_every == 0:
             for table in (SESSIONS_TABLE, PACKAGES_TABLE):
                 store.compact(table)

@@ -16,7 +16,7 @@ from envpulse.plans.ingest import cleanup_packages, ingest_log_tree
 from envpulse.schemas import SESSIONS
 from envpulse.sources.log_tree import MissingLogRoot, read_log_tree
 from envpulse.sources.specs import read_spec_files
-from envpulse.sources.store import Store
+from envpulse.sources.store import PACKAGES_TABLE, SESSIONS_TABLE, Store
 from tests.conftest import rows_of, sort_key
 
 # Invented log lines; line 3 of envA/alice is blank and line 4 is cut short.
@@ -205,14 +205,15 @@ def test_fingerprints_and_rank_gaps(spark):
 
 def test_drop_files_round_trip(spark, tree_root):
     from envpulse.operators.events import flatten_log_events, read_flat_events
-    from envpulse.plans.dump import write_events
+    from envpulse.plans.dump import latest_dump, write_events
     from envpulse.sources.drops import read_drop_files
 
     tree = read_log_tree(spark, str(tree_root / "logs"))
     written = str(tree_root / "dump")
     events = flatten_log_events(tree.scan())
-    write_events(events, written)
-    back = read_flat_events(read_drop_files(spark, written))
+    write_events(events.limit(2), written)
+    write_events(events, written)  # replaces the first dump
+    back = read_flat_events(read_drop_files(spark, latest_dump(spark, written)))
     cols = ["env_name", "user_id", "timestamp", "pid", "sys_executable", "sys_prefix", "packages",
             "source_file", "source_line"]
     assert sorted(rows_of(back.select(*cols)), key=sort_key) == sorted(rows_of(events.select(*cols)), key=sort_key)
@@ -272,3 +273,74 @@ def test_retention_delete_cascades(spark, tree_root):
         HASHES[("2024-01-08", "envA", "alice")], HASHES[("2024-02-01", "envA", "bob")]}
     assert rows_of(store.packages().select("package_name")) == [("xarray",)]
     assert store_constraint_violations(store.sessions(), store.packages()).count() == 0
+
+
+def test_tree_on_another_file_system(spark, tree_root):
+    """A mount that only Spark's file systems can open gives the local tree's rows."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs-test.link./in", f"file://{tree_root}/logs")
+    local, mounted = read_log_tree(spark, str(tree_root / "logs")), read_log_tree(spark, "viewfs://logs-test/in")
+    columns = ["source_line", "env_name", "path_user", "value"]
+    want = sorted(rows_of(local.scan().select(*columns)), key=sort_key)
+    assert want and sorted(rows_of(mounted.scan().select(*columns)), key=sort_key) == want
+    assert sorted(rows_of(mounted.files().select("path"))) == sorted(rows_of(local.files().select("path")))
+
+
+def test_streams_with_their_own_checkpoints_lose_nothing(spark, tmp_path):
+    """A second stream, or one whose checkpoint was lost, numbers its batches from 0 again."""
+
+    from envpulse.streaming.drops import read_drop_stream
+    from envpulse.streaming.ingest import ingest_stream
+
+    def drop(folder, user):
+        # An event made up for the test.
+        event = {"env_name": "ocean", "user_id": user, "timestamp": "2024-05-01T10:00:00Z", "packages": ["numpy"], "source_file": f"/logs/ocean/{user}/imports.jsonl"}
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{user}.ndjson").write_text(json.dumps(event) + "\n")
+
+
+    store, allow = Store.create(spark, str(tmp_path / "store")), Allowlist(spark.createDataFrame([("numpy",)], "package_name string"))
+    run = lambda folder, checkpoint: ingest_stream(store, read_drop_stream(spark, str(tmp_path / folder), 1), str(tmp_path / checkpoint), allow).awaitTermination()
+    drop("one", "ada")
+    drop("two", "bo")
+    run("one", "checkpoint-one")
+    run("two", "checkpoint-two")
+    assert sorted(rows_of(store.sessions().select("user_id"))) == [("ada",), ("bo",)]
+    assert store.runs().count() == 2
+    drop("one", "cy")
+    run("one", "checkpoint-new")
+    assert sorted(rows_of(store.sessions().select("user_id"))) == [("ada",), ("bo",), ("cy",)]
+    assert store.packages().count() == 3
+
+
+def test_retention_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    from envpulse.plans.ingest import delete_sessions_before
+
+    store = Store.create(spark, str(tmp_path / "store"))
+    at = [dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)]
+    store.append(SESSIONS_TABLE, spark.createDataFrame([(f"h{k}", at[k], "e", "u", None, None, None, None, None, at[k]) for k in range(2)], store.sessions().schema))
+    store.append(PACKAGES_TABLE, spark.createDataFrame([("h0", "numpy", at[0]), ("h1", "numpy", at[1]), ("h1", None, at[1])], store.packages().schema))
+    replace = Store.replace
+
+    def stopped(self, table, rows):
+        if table == SESSIONS_TABLE:
+            raise RuntimeError("stopped")
+        return replace(self, table, rows)
+
+    monkeypatch.setattr(Store, "replace", stopped)
+    with pytest.raises(RuntimeError):
+        delete_sessions_before(store, "2024-06-01")
+    monkeypatch.setattr(Store, "replace", replace)
+    delete_sessions_before(store, "2024-06-01")
+    assert rows_of(store.sessions().select("event_hash")) == [("h1",)]
+    assert {r[0] for r in rows_of(store.packages())} == {"h1"}
+    # Without an allowlist a nameless row is neither private nor unlisted: it stays.
+    nobody = Allowlist(spark.createDataFrame([], "package_name string"))
+    assert cleanup_packages(store, nobody).count() == 0 and store.packages().count() == 2
+
+
+def test_missing_root_report(spark, sf001):
+    from envpulse.plans import jobs
+
+    rows = {r.root: (r.refused, r.n_lines) for r in jobs.scan_missing_root(spark, sf001).collect()}
+    assert rows["absent"] == (True, 0) and rows["absent, allowed"] == (False, 0)
+    assert rows["present"][1] == jobs.scan_log_tree(spark, sf001).count() > 0

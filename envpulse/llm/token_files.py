@@ -22,8 +22,6 @@ from envpulse.llm.token_encoding import WordEncoder, word_encoder
 
 #: Bytes of a row group and of a page.
 ROW_GROUP, PAGE = 16 << 20, 256 << 10
-#: Input text that becomes one file, in bytes of storage.
-FILE_BYTES = 16 << 20
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, files: int, doc_id: str = "doc_id", text: str = "text",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 #: Bounded sample that the centres are fitted on.
 SAMPLE_VECTORS = 10_000
-#: Lists, how many of them a query looks at, and vectors that a task scans for one list.
-LISTS, PROBES, LIST_PART = 64, 40, 20_000
+#: Lists, how many of them a query looks at, and how many vectors of a list and queries meet in one task.
+LISTS, PROBES, LIST_PART, QUERY_PART = 64, 40, 20_000, 20_000
 #: Columns in a block, and the strictness of the test: larger keeps more candidates.
 BLOCK, STRICTNESS = 16, 2.1
 
@@ -113,10 +113,13 @@ def nearest_vectors(vectors: DataFrame, is_query, *, vec_id: str = "vec_id", vec
     dealt = valid.select("vec_id", "vec", near_lists(1)("vec")[0].alias("list"))
     sizes = {r["list"]: r["count"] for r in dealt.groupBy("list").count().collect()}  # a row for each list
     parts = F.create_map(*[F.lit(int(x)) for name, n in sizes.items() for x in (name, -(-n // LIST_PART))])
-    held = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("list")]).cast("int"))
+    blocks = -(-valid.where("asks").count() // QUERY_PART) or 1
+    held = (dealt.withColumn("part", F.pmod(F.xxhash64("vec_id", "vec"), parts[F.col("list")]).cast("int"))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     queries = (valid.where("asks").select("vec_id", "vec", F.xxhash64("vec").alias("query_key")).dropDuplicates(["vec_id", "query_key"])
+               .withColumn("block", F.pmod(F.xxhash64("vec_id", "query_key"), F.lit(blocks)).cast("int"))
                .withColumn("list", F.explode(near_lists(probes)("vec"))).where(F.col("list").isin(*sizes))
                .withColumn("part", F.explode(F.sequence(F.lit(0), (parts[F.col("list")] - 1).cast("int")))))
-    found = queries.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInPandas(lambda q, h: search_list(q, h, k), result)
+    found = queries.groupBy("list", "part", "block").cogroup(held.groupBy("list", "part", "block")).applyInPandas(lambda q, h: search_list(q, h, k), result)
     best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from envpulse.functions.text import py_strip
 
+# Top-level modules of Python 3.13's standard library; private ones are left out, as "_" names never count.
+STDLIB_MODULES = frozenset("""
+    abc antigravity argparse array ast asyncio atexit base64 bdb binascii bisect builtins bz2 cProfile
+    calendar cmath cmd code codecs codeop collections colorsys compileall concurrent configparser
+    contextlib contextvars copy copyreg csv ctypes curses dataclasses datetime dbm decimal difflib dis
+    doctest email encodings ensurepip enum errno faulthandler fcntl filecmp fileinput fnmatch fractions
+    ftplib functools gc genericpath getopt getpass gettext glob graphlib grp gzip hashlib heapq hmac
+    html http idlelib imaplib importlib inspect io ipaddress itertools json keyword linecache locale
+    logging lzma mailbox marshal math mimetypes mmap modulefinder msvcrt multiprocessing netrc nt ntpath
+    nturl2path numbers opcode operator optparse os pathlib pdb pickle pickletools pkgutil platform
+    plistlib poplib posix posixpath pprint profile pstats pty pwd py_compile pyclbr pydoc pydoc_data
+    pyexpat queue quopri random re readline reprlib resource rlcompleter runpy sched secrets select
+    selectors shelve shlex shutil signal site smtplib socket socketserver sqlite3 sre_compile
+    sre_constants sre_parse ssl stat statistics string stringprep struct subprocess symtable sys
+    sysconfig syslog tabnanny tarfile tempfile termios textwrap this threading time timeit tkinter token
+    tokenize tomllib trace traceback tracemalloc tty turtle turtledemo types typing unicodedata unittest
+    urllib uuid venv warnings wave weakref webbrowser winreg winsound wsgiref xml xmlrpc zipapp zipfile
+    zipimport zlib zoneinfo
+""".split())
+
 # Modules that Python 3.11 shipped and later releases removed (PEP 594 and
-# distutils).  Together with the running interpreter's own list they give the
+# distutils).  Together with the list above they give the
 # 3.11 standard library that the logged environments ran.
 REMOVED_STDLIB_MODULES = frozenset(
     "aifc asynchat asyncore audioop cgi cgitb chunk crypt distutils imghdr imp lib2to3 "
@@ -21,7 +39,7 @@ REMOVED_STDLIB_MODULES = frozenset(
 
 def stdlib_module_names() -> frozenset[str]:
     """Standard-library top-level module names treated as non-packages."""
-    return frozenset(sys.stdlib_module_names) | REMOVED_STDLIB_MODULES
+    return STDLIB_MODULES | REMOVED_STDLIB_MODULES
 
 
 def top_level_candidate(raw: Column) -> Column:

@@ -57,9 +57,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small input file can arrive as one or two splits, which would leave
     every other core idle during parsing.  Large inputs already have many
-    splits and pass through unchanged (no shuffle).
+    splits and pass through unchanged (no shuffle).  ``df`` is a plain read:
+    counting the partitions of a plan with a shuffle would run that shuffle.
     """
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

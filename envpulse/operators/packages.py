@@ -111,13 +111,12 @@ def package_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowli
     occurrence, repeats included, since rejected names never enter an
     event's seen-set).
     """
-    names = normalised_names(keyed)
-    keep = [*id_cols, "event_hash"]
-    exploded = (names.select(*keep, "names", F.posexplode("names").alias("pos", "package_name"))
+    # Equal names are neighbours in the sorted list; the first of them has another name, or none, before it.
+    names = (normalised_names(keyed).withColumn("package_name", F.sort_array("names"))
+             .withColumn("before", F.concat(F.array(F.lit(None).cast("string")), "package_name")))
+    exploded = (names.select(*id_cols, "event_hash", F.inline(F.arrays_zip("package_name", "before")))
                 .where(is_not_stdlib(F.col("package_name")))
-                .withColumn("first_in_event",
-                            F.array_position("names", F.col("package_name")) == F.col("pos") + 1)
-                .drop("names", "pos"))
+                .withColumn("first_in_event", ~F.col("before").eqNullSafe(F.col("package_name"))).drop("before"))
     return allowlist.flag(exploded)
 
 
@@ -131,15 +130,7 @@ def dedupe_packages(exploded: DataFrame, allowlist: Allowlist) -> DataFrame:
     return allowlist.keep(exploded.select("event_hash", "package_name")).distinct().select("event_hash", "package_name")
 
 
-def untracked_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:
-    """Every occurrence of a rejected name, repeats within an event included (none when inactive)."""
-    return (package_occurrences(keyed, id_cols, allowlist).where(~F.col("allowed"))
-            .select(*id_cols, "package_name"))
-
-
 def untracked_package_counts(keyed: DataFrame, id_cols: list[str], allowlist: Allowlist) -> DataFrame:
-    """Per rejected name: ``occurrences`` and the number of ``events`` holding it."""
-    per_event = (untracked_occurrences(keyed, id_cols, allowlist)
-                 .groupBy("package_name", *id_cols).agg(F.count(F.lit(1)).alias("n")))
-    return per_event.groupBy("package_name").agg(
-        F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("events"))
+    """Per rejected name: ``occurrences``, repeats in an event included, and the number of ``events`` holding it."""
+    return (package_occurrences(keyed, id_cols, allowlist).where(~F.col("allowed")).groupBy("package_name")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first_in_event").alias("events")))

@@ -57,3 +57,13 @@ def dedupe_sessions(keyed: DataFrame) -> DataFrame:
             .agg(F.min_by("source_file", path_order(F.col("source_file"))).alias("source_file"))
             .select("event_hash", F.col("day").cast("timestamp").alias("event_time"),
                     "env_name", "user_id", "source_file"))
+
+
+# What the columns that name an event's origin stand for.
+SOURCE_KINDS = {"source_file": "log_file", "drop_file": "drop"}
+
+
+def trace_sources(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    """``(event_hash, source_kind, source)`` for each origin that an event names in ``columns``."""
+    origins = F.array(*[F.struct(F.lit(SOURCE_KINDS[c]).alias("source_kind"), F.col(c).alias("source")) for c in columns])
+    return keyed.select("event_hash", F.inline(origins)).where(F.col("source").isNotNull())

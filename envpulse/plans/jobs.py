@@ -22,6 +22,7 @@ from envpulse.config import configure, new_work_dir
 from envpulse.operators import usage as u
 from envpulse.operators.events import bad_lines, flatten_log_events
 from envpulse.operators.events import read_flat_events as parse_drop_lines
+from envpulse.operators.ordering import spread
 from envpulse.operators.packages import (Allowlist, dedupe_packages as dedupe_pairs,
                                          explode_packages as explode_names, load_allowlist as allowlist_names,
                                          missing_spec_files, parse_package_specs as spec_names,
@@ -29,8 +30,8 @@ from envpulse.operators.packages import (Allowlist, dedupe_packages as dedupe_pa
 from envpulse.operators.quality import arrival_lag_histogram as lag_histogram
 from envpulse.operators.quality import drop_quality_report as drop_quality
 from envpulse.operators.quality import late_events_by_drop as lateness, store_constraint_violations as violations
-from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, rejected_events, valid_events,
-                                         with_session_key)
+from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, rejected_events, trace_sources,
+                                         valid_events, with_session_key)
 from envpulse.plans import reports
 from envpulse.plans.dump import (dump_log_tree as dump_tree, file_quality_report as quality_report,
                                  read_written_events, scan_stats as tree_stats)
@@ -49,7 +50,6 @@ FIRST_FILES = 40
 MODIFIED_AFTER = "2025-03-01 00:00:00"
 RETENTION_CUTOFF = "2024-03-01 00:00:00"
 DROP_ID = ["drop_file", "line_no"]
-LINE_ID = ["source_file", "source_line"]
 DROPS_INPUT = "dump_lines"
 
 
@@ -60,12 +60,12 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def log_tree(spark: SparkSession, folder: str) -> LogTree:
     """The log tree given by the folder's log_files and log_lines (root /logs)."""
-    return log_tree_from_tables(_t(spark, folder, "log_files"), _t(spark, folder, "log_lines"))
+    return log_tree_from_tables(_t(spark, folder, "log_files"), spread(_t(spark, folder, "log_lines")))
 
 
 def flat_events(spark: SparkSession, folder: str) -> DataFrame:
     """Flat events parsed from the NDJSON drops (``dump_lines``)."""
-    return parse_drop_lines(_t(spark, folder, "dump_lines"))
+    return parse_drop_lines(spread(_t(spark, folder, "dump_lines")))
 
 
 def keyed_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ def drop_arrival_lag_histogram(spark, folder):
 
 def drop_quality_report(spark, folder):
     """Per drop: line kinds and how many events can become sessions."""
-    return drop_quality(_t(spark, folder, "dump_lines"))
+    return drop_quality(spread(_t(spark, folder, "dump_lines")))
 
 
 # -- uploads into a store -------------------------------------------------
@@ -262,10 +262,17 @@ def log_tree_daily_active_users(spark, folder):
 
 def log_tree_package_ranking(spark, folder):
     """From the raw tree straight to the per-environment package ranking."""
-    keyed = _tree_keyed(spark, folder)
-    pairs = dedupe_pairs(explode_names(keyed, LINE_ID), allowlist(spark, folder))
-    sessions = keyed.select("event_hash", "env_name").distinct()
-    return u.package_ranking_by_env(sessions, pairs)
+    # A session key belongs to one environment, which therefore travels with the pair.
+    names = explode_names(_tree_keyed(spark, folder), ["env_name"])
+    pairs = allowlist(spark, folder).keep(names).select("env_name", "event_hash", "package_name").distinct()
+    return u.rank_packages(pairs.groupBy("env_name", "package_name").agg(F.count(F.lit(1)).alias("package_uses")))
+
+
+def session_sources(spark, folder):
+    """Every log file and drop with an event of a stored session."""
+    dropped = trace_sources(keyed_events(spark, folder), ["source_file", "drop_file"])
+    logged = trace_sources(_tree_keyed(spark, folder), ["source_file"])
+    return logged.union(dropped).distinct().join(_sessions(spark, folder), "event_hash", "left_semi")
 
 
 def ingest_log_tree(spark, folder):

@@ -9,6 +9,9 @@ from envpulse.config import configure
 from envpulse.operators.events import read_flat_events
 from envpulse.operators.sessions import valid_events, with_session_key
 
+#: Lines that one written file of a drop holds at most.
+LINES_PER_FILE = 1_000_000
+
 
 def read_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 50) -> DataFrame:
     """Lines of the drop files landing in ``folder``: ``(drop_file, text)``.
@@ -24,6 +27,23 @@ def read_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
             .select(F.col("_metadata.file_name").alias("drop_file"), F.col("value").alias("text")))
 
 
+def write_drops(lines: DataFrame, folder: str) -> None:
+    """Write drop lines ``(drop_file, line_no, text)`` as text, a folder ``drop_file=<name>`` for each drop.
+
+    A long drop becomes several files, so that no task writes all of it.
+    """
+    part = F.floor(F.col("line_no") / LINES_PER_FILE)
+    (lines.withColumn("part", part).repartition("drop_file", "part").sortWithinPartitions("drop_file", "part", "line_no")
+     .select("drop_file", "text").write.mode("append").partitionBy("drop_file").text(folder))
+
+
+def read_written_drops(spark: SparkSession, folder: str, max_files_per_trigger: int = 50) -> DataFrame:
+    """The drops of :func:`write_drops` as a stream of ``(drop_file, text)``."""
+    configure(spark)
+    return (spark.readStream.schema("value string, drop_file string").option("maxFilesPerTrigger", max_files_per_trigger)
+            .text(folder).select("drop_file", F.col("value").alias("text")))
+
+
 def stream_sessions(lines: DataFrame) -> DataFrame:
     """Valid keyed events of a drop-line stream: event_hash, event_time, env_name, user_id."""
     keyed = with_session_key(valid_events(read_flat_events(lines)))

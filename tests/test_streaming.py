@@ -2,12 +2,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from _checks.streaming import jobs as sj
-from _checks.streaming.drops import stage_drop_files
 from envpulse.config import new_work_dir
 from envpulse.plans import jobs
 from envpulse.sources.tables import read_table
-from envpulse.streaming.drops import read_drop_stream
+from envpulse.streaming import jobs as sj
+from envpulse.streaming.drops import read_written_drops, write_drops
 from envpulse.streaming.ingest import BATCH_INPUT_PREFIX, ingest_stream
 
 
@@ -37,16 +36,17 @@ def test_ingest_stream_restart_equals_batch(spark, sf001):
     drops = [r[0] for r in read_table(spark, sf001, "dump_lines").groupBy("drop_file")
              .agg(F.max("arrived_at").alias("a")).orderBy("a", "drop_file").collect()]
     half = len(drops) // 2
+    lines = read_table(spark, sf001, "dump_lines")
     work = new_work_dir(spark, "stream-test")
     folder, ckpt = f"{work}/drops", f"{work}/ckpt"
     store = jobs.fresh_store(spark, sf001)
     base = store.sessions().select("event_hash")
     allow = jobs.allowlist(spark, sf001)
-    stage_drop_files(spark, sf001, folder, drops[:half])
-    ingest_stream(store, read_drop_stream(spark, folder, 3), ckpt, allow, compact_every=2).awaitTermination()
+    write_drops(lines.where(F.col("drop_file").isin(drops[:half])), folder)
+    ingest_stream(store, read_written_drops(spark, folder, 3), ckpt, allow, compact_every=2).awaitTermination()
     runs_after_first = store.runs().where(F.col("input_file").startswith(BATCH_INPUT_PREFIX)).count()
-    stage_drop_files(spark, sf001, folder, drops[half:])
-    ingest_stream(store, read_drop_stream(spark, folder, 3), ckpt, allow).awaitTermination()
+    write_drops(lines.where(F.col("drop_file").isin(drops[half:])), folder)
+    ingest_stream(store, read_written_drops(spark, folder, 3), ckpt, allow).awaitTermination()
     added = store.sessions().join(base, "event_hash", "left_anti").select(*jobs.SESSION_COLUMNS)
     assert _same(added, jobs.append_sessions(spark, sf001))
     batch_pairs = jobs.append_packages(spark, sf001)

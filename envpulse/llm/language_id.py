@@ -19,7 +19,7 @@ from envpulse.llm.batches import WORDS, append_columns
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 1000, 110 << 10
 #: A text is compressed in blocks of so many bytes, so that the dictionary counts all along it.
 BLOCK_BYTES = 4096
-LEVEL = 6
+LEVEL = 12
 #: Below this share of size saved over the next best language, the answer is not trusted.
 MIN_MARGIN = 0.002
 
@@ -64,7 +64,8 @@ class Compressors:
         """The language and the share of size that it saves over the next best (0 to 1)."""
         if not text or not self.by_language or not LETTER.search(text):
             return UNKNOWN, 0.0
-        body = plain(text)
+        # The outer spaces let the first and the last word match as whole words.
+        body = b" " + plain(text) + b" "
         blocks = [body[k:k + BLOCK_BYTES] for k in range(0, len(body), BLOCK_BYTES)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), name) for name, c in self.by_language.items())
         if len(sizes) == 1:

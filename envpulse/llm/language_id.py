@@ -35,14 +35,14 @@ def plain(text: str) -> bytes:
 def language_dictionaries(labelled: DataFrame, *, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Sample text of each language, from rows with a text and a language.
 
-    About ``SAMPLE_DOCS`` rows of each language are drawn by a hash of the
-    text, which is the same in every run; the sample that reaches the driver
+    About ``SAMPLE_DOCS`` different texts of each language are drawn by a hash, which is the same in every run; the sample that reaches the driver
     is bounded for each language by ``SAMPLE_DOCS`` times ``SAMPLE_CHARS``.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    shares = rows.groupBy("lang").agg((F.lit(2.0 * SAMPLE_DOCS) / F.count("*")).alias("share"))
+    rows = labelled.select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
+    # Copies count once, as they do in the sample.
+    shares = rows.groupBy("lang").agg((F.lit(2.0 * SAMPLE_DOCS) / F.approx_count_distinct("text")).alias("share"))
     drawn = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = rows.join(F.broadcast(shares), "lang").where(drawn).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = rows.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
     found: dict[str, list[str]] = {}
     for row in sample.distinct().orderBy("lang", F.xxhash64("text")).toLocalIterator():
         if len(found.setdefault(row["lang"], [])) < SAMPLE_DOCS:

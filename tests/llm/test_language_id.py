@@ -14,6 +14,13 @@ def test_held_out_documents_are_recognised(spark, sf001):
     assert found.where("score < 0 or score > 1 or lang_pred is null").count() == 0
 
 
+def test_copies_do_not_thin_out_the_sample(spark):
+    texts = spark.range(1000).select(F.concat(F.lit("text number "), "id").alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(3_300_000).select(F.lit("the same again").alias("text"), F.lit("en").alias("lang"))
+    learned = language_id.language_dictionaries(texts.union(copies))
+    assert learned["en"].count(b"text number") > 300
+
+
 def test_awkward_rows(spark, awkward, no_documents):
     learned = language_id.language_dictionaries(awkward)
     assert set(learned) == {"en", "fr"}

@@ -7,6 +7,8 @@ each dictionary in turn; the language whose dictionary makes it smallest wins.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from math import log2
 
 import pyarrow as pa
 import zstandard
@@ -54,12 +56,20 @@ class Compressors:
     """One compressor for each language."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self.by_language = {}
+        self.by_language, self.dictionaries, self.grams = {}, dictionaries, {}
         for name, content in dictionaries.items():
             held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             held.precompute_compress(level=LEVEL)
             self.by_language[name] = zstandard.ZstdCompressor(dict_data=held, level=LEVEL, write_content_size=False)
 
+    def fine_size(self, body: bytes, name: str) -> float:
+        """Bits for ``body`` if each byte is foretold by the three before it, as they follow in the dictionary."""
+        if name not in self.grams:
+            held = self.dictionaries[name]
+            self.grams[name] = Counter(held[k:k + n] for n in (3, 4) for k in range(len(held) - n + 1))
+        seen = self.grams[name]
+        return sum(log2((seen[body[k:k + 3]] + 1) / (seen[body[k:k + 4]] + 1 / 256)) for k in range(len(body) - 3))
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the share of size that it saves over the next best (0 to 1)."""
         if not text or not self.by_language or not LETTER.search(text):
@@ -70,7 +80,12 @@ class Compressors:
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), name) for name, c in self.by_language.items())
         if len(sizes) == 1:
             return sizes[0][1], 1.0
-        return sizes[0][1], 1 - sizes[0][0] / max(1, sizes[1][0])
+        margin = 1 - sizes[0][0] / max(1, sizes[1][0])
+        if margin < MIN_MARGIN:  # whole bytes are too coarse for short texts
+            near = [name for size, name in sizes if 1 - sizes[0][0] / max(1, size) < MIN_MARGIN]
+            sizes = sorted((self.fine_size(body, name), name) for name in near)
+            margin = 1 - sizes[0][0] / max(1, sizes[1][0])
+        return sizes[0][1], margin
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], *, text: str = "text") -> DataFrame:
@@ -78,7 +93,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], *, text:
 
     ``lang_pred`` is ``und`` with score 0 for null texts and texts without a
     letter, and for every text if no language was learned.  ``lang_sure`` is
-    false for these and where the margin is under ``MIN_MARGIN``.  Ties go to
+    false for these and where the margin is under ``MIN_MARGIN``, also in
+    fractions of bits, which decide between languages of nearly equal size.  Ties go to
     the first language by name.  Every row is kept; input columns with these
     names are replaced.
     """

@@ -21,6 +21,13 @@ def test_copies_do_not_thin_out_the_sample(spark):
     assert learned["en"].count(b"text number") > 300
 
 
+def test_short_texts_are_told_apart(spark, sf001):
+    compressors = language_id.Compressors(jobs.learned_languages(spark, sf001))
+    short = jobs.table(spark, sf001, "documents").where("length(text) between 12 and 60 and lang is not null").select("text", "lang").collect()
+    found = [compressors.predict(r["text"]) for r in short if language_id.LETTER.search(r["text"])]
+    assert found and all(margin >= language_id.MIN_MARGIN for _, margin in found)
+
+
 def test_awkward_rows(spark, awkward, no_documents):
     learned = language_id.language_dictionaries(awkward)
     assert set(learned) == {"en", "fr"}

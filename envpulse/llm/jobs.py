@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
-from envpulse.llm import decontamination, language_id, licenses, packing, passages, pseudonyms, quality, simhash, token_files, vector_search
+from envpulse.llm import (decontamination, language_id, licenses, packing, passages, pseudonyms, quality, simhash, token_files, toxicity,
+                          vector_search)
+from envpulse.llm.batches import saved
 from envpulse.sources.tables import table_path
 
 #: Setting that holds the key of the pseudonyms, so that runs agree; unset: a new key for each run.
@@ -106,6 +108,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; the labels of a fifth are held out from learning.
+
+    A fifth of the other texts isn't shown to the models as labelled, and sets the scale of the score.
+    """
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    known = labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+    apart = F.pmod(F.xxhash64("text", F.lit("toxicity scale")), F.lit(5)) == 0
+    shown = docs.join(known, "doc_id", "left").withColumn("toxic", F.when(~apart, F.col("toxic")))
+    rated = toxicity.append_ratio(docs.withColumn("apart", apart), toxicity.learn_weights(shown))
+    rated = saved(rated.select("doc_id", "apart", "toxic_ratio"))
+    scale = toxicity.fit_scale(rated.where("apart").join(known, "doc_id"))
+    scored = rated.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), scale.score(F.col("toxic_ratio")).alias("score"), "toxic_ratio")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_ratio")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

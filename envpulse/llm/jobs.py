@@ -22,6 +22,8 @@ from envpulse.sources.tables import table_path
 
 #: Setting that holds the key of the pseudonyms, so that runs agree; unset: a new key for each run.
 KEY_SETTING = "spark.envpulse.pseudonymKey"
+#: Up to so many labels (some 100 MB) are sent to the texts; beyond it both sides are shuffled.
+LABELS_SENT = 4_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,7 +118,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     known = labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
     apart = F.pmod(F.xxhash64("text", F.lit("toxicity scale")), F.lit(5)) == 0
-    shown = docs.join(known, "doc_id", "left").withColumn("toxic", F.when(~apart, F.col("toxic")))
+    sent = F.broadcast(known) if known.count() <= LABELS_SENT else known
+    shown = docs.join(sent, "doc_id", "left").withColumn("toxic", F.when(~apart, F.col("toxic")))
     rated = toxicity.append_ratio(docs.withColumn("apart", apart), toxicity.learn_weights(shown))
     rated = saved(rated.select("doc_id", "apart", "toxic_ratio"))
     scale = toxicity.fit_scale(rated.where("apart").join(known, "doc_id"))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
-from envpulse.llm import (decontamination, language_id, licenses, packing, passages, pseudonyms, quality, simhash, token_files, toxicity,
-                          vector_search)
+from envpulse.llm import (decontamination, language_id, licenses, packing, passages, pseudonyms, quality, simhash, token_alignment,
+                          token_files, toxicity, vector_search)
 from envpulse.llm.batches import saved
 from envpulse.sources.tables import table_path
 
@@ -127,6 +127,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_ratio")
 
 
+def token_alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", checksum.alias("groups_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -25,8 +25,12 @@ from envpulse.llm.batches import append_columns, saved, slices
 
 #: White space as Unicode has it.
 WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+#: Marks that are parted from the letters before them.
+MARKS = ",.;:!?|#$%&*-"
+LETTER = re.compile(r"[^\W\d_]")
 #: Words that a task remembers before it starts anew.
 WORDS_KEPT = 500_000
+WORDS_AT_ONCE = 1000
 #: Pairs of ids that one pass over the text carries to every task; more pairs take more passes.
 PAIRS_PER_PASS = 8_000_000
 #: A pair of ids as one number.
@@ -76,13 +80,19 @@ def product(a_rows: np.ndarray, a_columns: np.ndarray, b_rows: np.ndarray, b_col
 
 
 def word_pattern(pieces: list[str]) -> re.Pattern:
-    """Words with the white space before them, cut where no piece of a vocabulary reaches across.
+    """Words with the white space before them, and apart from them what follows from the first of ``MARKS``.
 
-    Some vocabularies have pieces such as a comma and a carriage return; there the next word belongs to the one before.
+    Byte-level tokenizers never join what is parted here.  Other vocabularies have a few pieces that reach across, such
+    as a comma with a carriage return; at these characters a text isn't cut.
     """
-    joined = {b for p in pieces for a, b in zip(p, p[1:]) if a not in WHITE and b in WHITE}
-    more = f"(?:[{re.escape(''.join(sorted(joined)))}][{WHITE}]*[^{WHITE}]*)*" if joined else ""
-    return re.compile(f"[{WHITE}]*[^{WHITE}]+{more}|[{WHITE}]+")
+    pairs = {(a, b) for p in pieces for a, b in zip(p, p[1:])}
+    signs = lambda found: "".join(map(re.escape, sorted(set(found))))
+    space, word = f"[{WHITE}]", f"[^{WHITE}]"
+    joined = signs(b for a, b in pairs if a not in WHITE and b in WHITE)
+    before = signs(a for a, b in pairs if b in MARKS and LETTER.match(a))
+    uncut = f"(?:[{joined}]{space}*{word}*)*" if joined else ""
+    stem = f"{space}*{LETTER.pattern}++" + (f"(?<![{before}])" if before else "") + f"(?=[{re.escape(MARKS)}])"
+    return re.compile(f"{stem}|{space}*{word}+{uncut}|{space}+")
 
 
 class Words:
@@ -96,7 +106,6 @@ class Words:
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=piece_tokenizer)
-        self.space = self.b.piece_to_id("▁")
         pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         self.vocabulary = (
             Vocabulary([byte_level(self.a.id_to_token(k) or "") for k in range(self.a.get_vocab_size())]),
@@ -113,34 +122,50 @@ class Words:
         self.differs = np.zeros(0, bool)
         self.links, self.n_links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _encode(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of all words and the number of each word's, by both tokenizers."""
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        # The second tokenizer puts a space before each text, which never joins a newline.
-        b = self.b.encode([w[1:] if w[0] == " " else "\n" + w for w in words], num_threads=1)
-        b = [[self.space] if w == " " else ids if w[0] == " " else ids[2:] for w, ids in zip(words, b)]
-        for ids in (a, b):
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            yield np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
+    def _encode(self, side: int, texts: list[str]) -> list[list[int]]:
+        if side == 0:
+            return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        # The second tokenizer puts a space before each text, which never joins a newline; both are taken off again.
+        return [ids[2:] for ids in self.b.encode(["\n" + t for t in texts], num_threads=1)]
+
+    def _tokens(self, side: int, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the number of each word's: none if the tokens don't spell it.
+
+        Many words are encoded as one text, unless they turn out to be joined or changed by that.
+        """
+        vocabulary, ids, counts = self.vocabulary[side], [], []
+        texts = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        todo = list(zip(texts, self._encode(side, ["".join(t) for t in texts])))[::-1]
+        while todo:
+            text, found = todo.pop()
+            found, body = np.array(found, np.int64), [w.encode() for w in text]
+            ends = np.cumsum(vocabulary.size[found])
+            word_ends = np.cumsum([len(w) for w in body])
+            last = np.searchsorted(ends, word_ends)
+            if vocabulary.spell(found).tobytes() == b"".join(body) and (ends[last] == word_ends).all():
+                ids.append(found)
+                counts.append(np.diff(last, prepend=-1))
+            elif len(text) == 1:
+                counts.append([0])
+            else:
+                todo += [([w], alone) for w, alone in zip(text, self._encode(side, text))][::-1]
+        return np.concatenate([np.zeros(0, np.int64), *ids]), np.concatenate(counts)
 
     def _learn(self, words: list[str]) -> None:
-        spelled = [w.encode() for w in words]
-        size = np.fromiter(map(len, spelled), np.int64, len(words))
-        body, sides = np.frombuffer(b"".join(spelled), np.uint8), list(self._encode(words))
-        # Tokens must spell the word; other words have none.
-        right = np.ones(len(words), bool)
-        for (ids, n), vocabulary in zip(sides, self.vocabulary):
-            right &= np.bincount(np.repeat(np.arange(len(words)), n), vocabulary.size[ids], len(words)) == size
-        for (ids, n), vocabulary in zip(sides, self.vocabulary):
-            owner = np.repeat(np.arange(len(words)), np.where(right, size, 0))
-            wrong = vocabulary.spell(ids[np.repeat(right, n)]) != body[np.repeat(right, size)]
-            right &= np.bincount(owner, wrong, len(words)) == 0 if len(owner) == len(wrong) else right
+        # White space at the end would run on into the next word.
+        words = sorted(words, key=lambda w: w[-1] in WHITE)
+        apart = sum(w[-1] in WHITE for w in words)
+        parts = [words[:len(words) - apart], *([w] for w in words[len(words) - apart:])]
+        sides = [tuple(map(np.concatenate, zip(*(self._tokens(side, part) for part in parts if part)))) for side in (0, 1)]
+        right = (sides[0][1] > 0) & (sides[1][1] > 0)
         (a, n_a), (b, n_b) = [(ids[np.repeat(right, n)], np.where(right, n, 0)) for ids, n in sides]
         a_size, b_size = (v.size[ids] for v, ids in zip(self.vocabulary, (a, b)))
         a_end, b_end, length = np.cumsum(a_size), np.cumsum(b_size), int(a_size.sum())
         link_a, link_b, _ = product(np.append(0, a_end), np.arange(length), np.arange(length + 1), np.repeat(np.arange(len(b)), b_size))
         word_a, word_b = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
-        cuts = np.intersect1d(a_end, b_end)
+        is_end = np.zeros((2, length + 1), bool)
+        is_end[0, a_end] = is_end[1, b_end] = True
+        cuts = np.flatnonzero(is_end.all(axis=0))
         group_a, group_b = np.searchsorted(cuts, a_end), np.searchsorted(cuts, b_end)
         n_groups = np.bincount(word_a, np.diff(group_a, prepend=-1), len(words)).astype(np.int64)
         n_links = np.bincount(word_a[link_a], minlength=len(words))

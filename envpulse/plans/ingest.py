@@ -26,7 +26,8 @@ from envpulse.operators.packages import Allowlist, package_occurrences
 from envpulse.operators.sessions import dedupe_sessions, with_day, with_session_key
 from envpulse.schemas import SUMMARY_COLUMNS
 from envpulse.sources.log_tree import LogTree
-from envpulse.sources.store import PACKAGES_TABLE, SESSIONS_TABLE, Store
+from envpulse.sources.monthly import month_of
+from envpulse.sources.store import LOADED, PACKAGES_TABLE, SESSIONS_TABLE, Store
 
 MODE = "users_only"
 
@@ -121,10 +122,12 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     occurrences = None
     try:
-        counts = parsed.agg(F.count(F.lit(1)), F.count_if("_valid")).first()
+        counts = parsed.agg(F.count(F.lit(1)), F.count_if("_valid"), F.collect_set(F.when(F.col("_valid"), month_of(F.col("day"))))).first()
         rows_in_file, rows_parsed = int(counts[0]), int(counts[1])
+        # A key names its day, so only these months can hold it, or a session loaded from elsewhere.
+        months = [*counts[2], LOADED]
         keyed = parsed.where("_valid").drop("_valid")
-        occurrences = package_occurrences(keyed, id_cols, allowlist).persist(StorageLevel.MEMORY_AND_DISK)
+        occurrences = package_occurrences(keyed, [*id_cols, "day"], allowlist).persist(StorageLevel.MEMORY_AND_DISK)
         counts = occurrences.agg(F.count_if(F.col("allowed") & F.col("first_in_event")),
                                  F.count_if(~F.col("allowed"))).first()
         packages_inserted, skipped = int(counts[0]), int(counts[1])
@@ -133,12 +136,13 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         batch_sessions = dedupe_sessions(keyed)
         added_sessions = store.append(
             SESSIONS_TABLE,
-            session_rows(new_sessions(batch_sessions, store.sessions(), rows_parsed), run_at))
+            session_rows(new_sessions(batch_sessions, store.read(SESSIONS_TABLE, months), rows_parsed), run_at)
+            .withColumn("month", month_of(F.col("event_time"))))
         batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
-                       .select("event_hash", "package_name").distinct())
+                       .select("event_hash", "package_name", month_of(F.col("day")).alias("month")).distinct())
         added_packages = store.append(
             PACKAGES_TABLE,
-            new_package_pairs(batch_pairs, store.packages(), rows_parsed)
+            new_package_pairs(batch_pairs, store.read(PACKAGES_TABLE, months), rows_parsed)
             .withColumn("inserted_at", F.lit(run_at)))
         run = (store.runs().where(F.col("input_file") == input_file) if audited else
                store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at))
@@ -154,19 +158,17 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
 def cleanup_packages(store: Store, allowlist: Allowlist) -> DataFrame:
     """Delete stored package rows that are '_'-prefixed, standard-library or unlisted.
 
-    The kept rows become the table's new version (written before the switch,
-    so the table is never overwritten while read).  Sessions are untouched.
-    Returns the deleted rows, read from the previous version.
+    The kept rows become new versions of their months; the old files stay.
+    Sessions are untouched.  Returns the deleted rows, read from those files.
     """
-    version = store.version(PACKAGES_TABLE)
-    current = store.read(PACKAGES_TABLE, version)
+    current = store.read(PACKAGES_TABLE, with_month=True)
     name = F.col("package_name")
     internal = (F.substring(name, 1, 1) == "_") | name.isin(sorted(stdlib_module_names()))
     # An inactive (empty) allowlist flags every name as listed.
     flagged = (allowlist.flag(current, "_listed")
                .withColumn("_drop", F.coalesce(internal | ~F.col("_listed"), F.lit(False))))
     store.replace(PACKAGES_TABLE, flagged.where(~F.col("_drop")).drop("_listed", "_drop"))
-    # ``current`` is pinned to the old version, so this recomputes the same rows.
+    # ``current`` keeps reading the old files, so this gives the same rows again.
     return flagged.where(F.col("_drop")).select("event_hash", "package_name")
 
 
@@ -181,16 +183,19 @@ def run_cleanup(store: Store, allowlist: Allowlist, run_at: dt.datetime | None =
 def delete_sessions_before(store: Store, cutoff: str) -> DataFrame:
     """Retention delete: sessions before ``cutoff`` and all their package rows.
 
-    Writes both tables as new versions and returns the removed package rows.
-    Packages go first: a run stopped in between leaves the old sessions to be
-    found by the next one, and no packages without a session.
+    Only months that can hold such sessions are read and written anew.  Returns
+    the removed package rows.  Packages go first: a run stopped in between
+    leaves the old sessions to be found by the next one, and no packages without
+    a session.
     """
-    s_version, p_version = store.version(SESSIONS_TABLE), store.version(PACKAGES_TABLE)
-    sessions, packages = store.read(SESSIONS_TABLE, s_version), store.read(PACKAGES_TABLE, p_version)
-    old = F.col("event_time") < F.lit(cutoff).cast("timestamp")
+    before = F.lit(cutoff).cast("timestamp")
+    last = store.spark.range(1).select(month_of(before)).first()[0]
+    months = [m for m in store.tables[SESSIONS_TABLE].versions() if m == LOADED or m <= last]
+    sessions, packages = (store.read(table, months, with_month=True) for table in (SESSIONS_TABLE, PACKAGES_TABLE))
+    old = F.col("event_time") < before
     deleted_keys = sessions.where(old).select("event_hash")
-    store.replace(PACKAGES_TABLE, packages.join(deleted_keys, "event_hash", "left_anti"))
-    store.replace(SESSIONS_TABLE, sessions.where(~old | F.col("event_time").isNull()))
+    store.replace(PACKAGES_TABLE, packages.join(deleted_keys, "event_hash", "left_anti"), months)
+    store.replace(SESSIONS_TABLE, sessions.where(~old | F.col("event_time").isNull()), months)
     return packages.join(deleted_keys, "event_hash", "left_semi").select("event_hash", "package_name")
 
 

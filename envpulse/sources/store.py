@@ -1,125 +1,68 @@
-"""The analytics store: versioned Parquet tables on a shared file system.
-
-Each table is a list of Parquet *segments* recorded in numbered manifest
-files (``<root>/<table>/_manifest/<version>.json``).  Appending writes one new
-segment and a manifest that adds it; a rewrite (cleanup, retention delete)
-writes the surviving rows as a fresh segment and a manifest holding only it.
-A table is therefore never overwritten while it is being read, old versions
-stay readable, and the switch to a new version is one small file.  A store
-may start from existing Parquet tables, which become its first segments
-without being copied.  One writer at a time is assumed.
+"""The analytics store: sessions, their packages and the audit of ingest runs.
+
+All three are plain Parquet tables by month (:mod:`envpulse.sources.monthly`).  A
+session that an ingest made lies in the month of its day, which is part of its
+key, and so do its packages.  So an upload looks for stored keys only in
+the months of its own events.  Sessions loaded from elsewhere may have any key; they
+lie apart under ``loaded``, which every upload searches too and none makes
+larger.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpulse.config import configure
+from envpulse.config import configure, work_root
+from envpulse.functions.keys import session_key
 from envpulse.schemas import INGEST_RUNS, SESSION_PACKAGES, SESSIONS
+from envpulse.sources.monthly import MonthlyTable, month_of
+from envpulse.sources.tables import table_path
 
 SESSIONS_TABLE, PACKAGES_TABLE, RUNS_TABLE = "sessions", "session_packages", "ingest_runs"
 TABLE_SCHEMAS = {SESSIONS_TABLE: SESSIONS, PACKAGES_TABLE: SESSION_PACKAGES, RUNS_TABLE: INGEST_RUNS}
-# Rows of a new segment are sorted by this column inside each file, so that
-# Parquet min/max statistics let time-range reports skip row groups.
+# Rows are sorted by this column inside each file, so that Parquet min/max
+# statistics let time-range reports skip row groups.
 CLUSTER_BY = {SESSIONS_TABLE: "event_time", PACKAGES_TABLE: "event_hash"}
-
-
-class _Files:
-    """Small-file access through the cluster's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _fs(self, path: str):
-        return self._path(path).getFileSystem(self._conf)
-
-    def write_text(self, path: str, text: str) -> None:
-        tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
-        fs = self._fs(path)
-        out = fs.create(self._path(tmp), False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        if not fs.rename(self._path(tmp), self._path(path)):
-            raise IOError(f"could not publish {path}")
-
-    def read_text(self, path: str) -> str:
-        fs = self._fs(path)
-        stream = fs.open(self._path(path))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def list_names(self, folder: str) -> list[str]:
-        fs = self._fs(folder)
-        p = self._path(folder)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def qualify(self, path: str) -> str:
-        return str(self._fs(path).makeQualified(self._path(path)).toString())
+#: Where sessions lie whose key isn't that of their day, environment and user.
+LOADED = "loaded"
 
 
 class Store:
-    """Versioned session, package and audit tables below ``root``."""
+    """Session, package and audit tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self.tables = {name: MonthlyTable(spark, f"{self.root}/{name}", schema, CLUSTER_BY.get(name))
+                       for name, schema in TABLE_SCHEMAS.items()}
 
-    # -- creation ---------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, base: dict[str, str] | None = None) -> "Store":
-        """A store at ``root`` whose tables start empty or from ``base`` Parquet paths."""
+        """A store at ``root``; tables that are still empty are filled from the ``base`` Parquet paths, sessions first."""
         store = cls(spark, root)
         for table in TABLE_SCHEMAS:
-            if store.version(table) is None:
-                segments = [store._files.qualify(base[table])] if base and table in base else []
-                store._publish(table, 0, segments)
+            if base and table in base and not store.tables[table].versions():
+                rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(base[table])
+                store.tables[table].append(store._with_month(table, rows))
         return store
 
-    # -- versions ---------------------------------------------------------
-    def _manifest_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/_manifest"
-
-    def version(self, table: str) -> int | None:
-        names = [n for n in self._files.list_names(self._manifest_dir(table)) if n.endswith(".json")]
-        return max((int(n[:-5]) for n in names), default=None)
-
-    def segments(self, table: str, version: int | None = None) -> list[str]:
-        version = self.version(table) if version is None else version
-        if version is None:
-            raise KeyError(f"no table {table!r} in store {self.root}")
-        return json.loads(self._files.read_text(f"{self._manifest_dir(table)}/{version:010d}.json"))["segments"]
-
-    def _publish(self, table: str, version: int, segments: list[str]) -> None:
-        body = json.dumps({"table": table, "version": version, "segments": segments,
-                           "written_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-        self._files.write_text(f"{self._manifest_dir(table)}/{version:010d}.json", body)
-
-    # -- reading ----------------------------------------------------------
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: current), with its fixed schema."""
-        schema = TABLE_SCHEMAS[table]
-        segments = self.segments(table, version)
-        if not segments:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*segments)
+    def _with_month(self, table: str, rows: DataFrame) -> DataFrame:
+        if "month" in rows.columns:
+            return rows
+        if table == RUNS_TABLE:
+            return rows.withColumn("month", month_of(F.col("run_at")))
+        if table == SESSIONS_TABLE:
+            own = session_key(F.to_date("event_time"), F.col("env_name"), F.col("user_id"))
+            return rows.withColumn("month", F.when(F.col("event_hash") == own, month_of(F.col("event_time"))).otherwise(LOADED))
+        sessions = self.read(SESSIONS_TABLE, with_month=True).select("event_hash", "month")
+        return rows.join(sessions, "event_hash", "left").withColumn("month", F.coalesce("month", F.lit(LOADED)))
+
+    def read(self, table: str, months: list[str] | None = None, with_month: bool = False) -> DataFrame:
+        """A table as it is now, whole or only the given months; later writes don't change what is read."""
+        return self.tables[table].read(months, with_month)
 
     def sessions(self) -> DataFrame:
         return self.read(SESSIONS_TABLE)
@@ -130,41 +73,24 @@ class Store:
     def runs(self) -> DataFrame:
         return self.read(RUNS_TABLE)
 
-    # -- writing ----------------------------------------------------------
-    def _write_segment(self, table: str, rows: DataFrame) -> str:
-        version = (self.version(table) or 0) + 1
-        path = f"{self.root}/{table}/seg-{version:010d}-{uuid.uuid4().hex[:8]}"
-        schema = TABLE_SCHEMAS[table]
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if table in CLUSTER_BY:
-            out = out.sortWithinPartitions(CLUSTER_BY[table])
-        out.write.parquet(path)
-        return self._files.qualify(path)
-
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` as a new version; returns the appended rows as stored."""
-        path = self._write_segment(table, rows)
-        version = self.version(table)
-        self._publish(table, version + 1, self.segments(table, version) + [path])
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` (computed from older versions) the table's new version."""
-        path = self._write_segment(table, rows)
-        self._publish(table, self.version(table) + 1, [path])
-
-    def compact(self, table: str, files: int | None = None) -> None:
-        """Rewrite a table's many small segments (e.g. from micro-batches) as one.
-
-        The rows are unchanged; the old segments stay readable as the older
-        version.  ``files`` sets the number of output files (default: let
-        Spark decide from the input splits).
+        """Append ``rows``; returns them as stored.
+
+        They are worked out once and kept in the shared checkpoint folder, as
+        they may depend on what the table held before.
         """
-        version = self.version(table)
-        if len(self.segments(table, version)) <= 1:
-            return
-        rows = self.read(table, version)
-        self.replace(table, rows.coalesce(files) if files else rows)
+        work_root(self.spark)
+        new = self._with_month(table, rows).select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table]], "month").checkpoint()
+        self.tables[table].append(new)
+        return new.drop("month")
+
+    def replace(self, table: str, rows: DataFrame, months: list[str] | None = None) -> None:
+        """Make ``rows``, which may come from the table itself, its only ones, or those of ``months``."""
+        self.tables[table].replace(self._with_month(table, rows), months)
+
+    def compact(self, table: str, max_files: int = 8) -> list[str]:
+        """Merge the files of those months that micro-batches have filled with many small ones."""
+        return self.tables[table].compact(max_files)
 
     def record_run(self, input_file: str, rows_in_file: int, rows_parsed: int, bad_rows: int,
                    run_at: dt.datetime) -> DataFrame:
@@ -176,8 +102,6 @@ class Store:
 
 def store_over_tables(spark: SparkSession, root: str, folder: str) -> Store:
     """A new store at ``root`` starting from a folder's env_sessions/session_packages/ingest_runs."""
-    from envpulse.sources.tables import table_path
-
     return Store.create(spark, root, {
         SESSIONS_TABLE: table_path(folder, "env_sessions"),
         PACKAGES_TABLE: table_path(folder, "session_packages"),

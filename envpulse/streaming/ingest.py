@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from envpulse.operators.events import read_flat_events
 from envpulse.operators.packages import Allowlist
 from envpulse.plans.ingest import upload_events
-from envpulse.sources.store import PACKAGES_TABLE, SESSIONS_TABLE, Store
+from envpulse.sources.store import PACKAGES_TABLE, RUNS_TABLE, SESSIONS_TABLE, Store
 
 BATCH_INPUT_PREFIX = "stream-batch-"
 
@@ -27,8 +27,8 @@ def ingest_stream(store: Store, lines: DataFrame, checkpoint: str, allowlist: Al
                   available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Start the streaming ingest of drop lines ``(drop_file, text)`` into ``store``.
 
-    Every ``compact_every`` batches the sessions and packages tables, which
-    gain one small segment per batch, are rewritten as single versions.
+    Every ``compact_every`` batches the months that many small files have
+    gathered in are written anew; other months stay as they are.
     """
 
     def upload_batch(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +38,7 @@ def ingest_stream(store: Store, lines: DataFrame, checkpoint: str, allowlist: Al
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
         upload_events(store, read_flat_events(numbered), ["drop_file", "line_no"], allowlist, name, audited=audited)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            for table in (SESSIONS_TABLE, PACKAGES_TABLE):
+            for table in (SESSIONS_TABLE, PACKAGES_TABLE, RUNS_TABLE):
                 store.compact(table)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upload_batch)

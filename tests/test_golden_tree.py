@@ -227,9 +227,15 @@ def test_store_compaction_keeps_rows(spark, tree_root):
     ingest_log_tree(store, tree, allow)
     ingest_log_tree(store, tree, allow)
     before = sorted(rows_of(store.packages()), key=sort_key)
-    assert len(store.segments("session_packages")) > 1
-    store.compact("session_packages", files=1)
-    assert len(store.segments("session_packages")) == 1
+    files = len(store.packages().inputFiles())
+    assert store.compact("session_packages", max_files=files) == []
+    for k, month in enumerate(["2024-01", "2024-01", "2024-01", "2023-12"]):
+        store.append("session_packages", spark.createDataFrame([(f"h{k}", "numpy", None, month)], "event_hash string, package_name string, inserted_at timestamp, month string"))
+    before = sorted(rows_of(store.packages()), key=sort_key)
+    untouched = set(store.read("session_packages", ["2023-12"]).inputFiles())
+    assert store.compact("session_packages", max_files=2) == ["2024-01"]
+    assert len(store.read("session_packages", ["2024-01"]).inputFiles()) == 1
+    assert untouched and untouched < set(store.packages().inputFiles())
     assert sorted(rows_of(store.packages()), key=sort_key) == before
 
 
@@ -248,15 +254,14 @@ def test_awkward_folder_names(spark, tmp_path):
     assert rows_of(scan_stats(tree)) == [(len(names), len(names), 0)]
 
 
-def test_old_versions_stay_readable(spark, tree_root):
+def test_readers_keep_the_files_they_saw(spark, tree_root):
     store = Store.create(spark, str(tree_root / "store"))
     tree = read_log_tree(spark, str(tree_root / "logs"))
     ingest_log_tree(store, tree, Allowlist(None))
-    version = store.version("session_packages")
-    before = sorted(rows_of(store.packages()), key=sort_key)
+    reader = store.packages()
+    before = sorted(rows_of(reader), key=sort_key)
     cleanup_packages(store, _allow(spark, tree_root)).count()
-    assert store.version("session_packages") == version + 1
-    assert sorted(rows_of(store.read("session_packages", version)), key=sort_key) == before
+    assert sorted(rows_of(reader), key=sort_key) == before
     assert store.packages().count() == 6
 
 
@@ -321,10 +326,10 @@ def test_retention_survives_a_stop_between_its_writes(spark, tmp_path, monkeypat
     store.append(PACKAGES_TABLE, spark.createDataFrame([("h0", "numpy", at[0]), ("h1", "numpy", at[1]), ("h1", None, at[1])], store.packages().schema))
     replace = Store.replace
 
-    def stopped(self, table, rows):
+    def stopped(self, table, rows, months=None):
         if table == SESSIONS_TABLE:
             raise RuntimeError("stopped")
-        return replace(self, table, rows)
+        return replace(self, table, rows, months)
 
     monkeypatch.setattr(Store, "replace", stopped)
     with pytest.raises(RuntimeError):

@@ -26,14 +26,19 @@ def load_allowlist(spec_lines: DataFrame, spec_files: list[str] | None = None) -
     normalised like imported names.  Distribution names are not mapped to
     import names.  No rows means "keep everything" downstream.
     """
+    return tracked_specs(spec_lines, spec_files).select("package_name").distinct()
+
+
+def tracked_specs(spec_lines: DataFrame, spec_files: list[str] | None = None) -> DataFrame:
+    """``(spec_name, package_name)``: each spec and the top-level names that stand for it."""
     if spec_files is not None:
         spec_lines = spec_lines.where(F.col("spec_file").isin(spec_files))
     names = parse_package_specs(spec_lines)
     candidates = F.array_distinct(F.array(
         F.col("spec_name"),
         F.when(F.col("spec_name").contains("-"), F.replace(F.col("spec_name"), F.lit("-"), F.lit("_")))))
-    return (names.select(F.explode(candidates).alias("candidate"))
-            .select(top_level_name(F.col("candidate")).alias("package_name"))
+    return (names.select("spec_name", F.explode(candidates).alias("candidate"))
+            .select("spec_name", top_level_name(F.col("candidate")).alias("package_name"))
             .where(F.col("package_name").isNotNull())
             .distinct())
 

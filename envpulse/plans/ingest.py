@@ -46,6 +46,8 @@ class UploadResult:
     sessions_added: DataFrame
     packages_added: DataFrame
     run: DataFrame
+    #: Months of the store in which a session of the upload may lie.
+    months: list[str]
 
     def summary(self, spark) -> DataFrame:
         """The run summary as one row (mode is always ``users_only``)."""
@@ -89,6 +91,14 @@ def new_package_pairs(batch_pairs: DataFrame, stored: DataFrame, batch_sessions:
     return new_rows(batch_pairs, stored, ["event_hash", "package_name"], batch_sessions, ["event_hash"])
 
 
+def beside_their_sessions(pairs: DataFrame, loaded: DataFrame, batch_sessions: int) -> DataFrame:
+    """``pairs`` in the month where their session lies: ``loaded`` if it came from elsewhere."""
+    keys = pairs.select("event_hash").distinct()
+    keys = F.broadcast(keys) if batch_sessions <= BATCH_KEYS_BROADCAST_LIMIT else keys
+    there = loaded.select("event_hash").join(keys, "event_hash", "left_semi").withColumn("_there", F.lit(LOADED))
+    return pairs.join(there, "event_hash", "left").withColumn("month", F.coalesce("_there", "month")).drop("_there")
+
+
 def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
     """Stored shape of new sessions: process fields and source_line null."""
     return sessions.select(
@@ -140,9 +150,10 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
             .withColumn("month", month_of(F.col("event_time"))))
         batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
                        .select("event_hash", "package_name", month_of(F.col("day")).alias("month")).distinct())
+        new_pairs = new_package_pairs(batch_pairs, store.read(PACKAGES_TABLE, months), rows_parsed)
         added_packages = store.append(
             PACKAGES_TABLE,
-            new_package_pairs(batch_pairs, store.read(PACKAGES_TABLE, months), rows_parsed)
+            beside_their_sessions(new_pairs, store.read(SESSIONS_TABLE, [LOADED]), rows_parsed)
             .withColumn("inserted_at", F.lit(run_at)))
         run = (store.runs().where(F.col("input_file") == input_file) if audited else
                store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at))
@@ -152,7 +163,7 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
             occurrences.unpersist()
     return UploadResult(rows_in_file, rows_parsed, rows_in_file - rows_parsed, packages_inserted,
                         skipped, packages_deleted_existing, allowlist.size,
-                        added_sessions, added_packages, run)
+                        added_sessions, added_packages, run, months)
 
 
 def cleanup_packages(store: Store, allowlist: Allowlist) -> DataFrame:

@@ -25,7 +25,7 @@ from envpulse.operators.events import read_flat_events as parse_drop_lines
 from envpulse.operators.ordering import spread
 from envpulse.operators.packages import (Allowlist, dedupe_packages as dedupe_pairs,
                                          explode_packages as explode_names, load_allowlist as allowlist_names,
-                                         missing_spec_files, parse_package_specs as spec_names,
+                                         missing_spec_files, parse_package_specs as spec_names, tracked_specs,
                                          untracked_package_counts as untracked_counts)
 from envpulse.operators.quality import arrival_lag_histogram as lag_histogram
 from envpulse.operators.quality import drop_quality_report as drop_quality
@@ -33,10 +33,14 @@ from envpulse.operators.quality import late_events_by_drop as lateness, store_co
 from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, rejected_events, trace_sources,
                                          valid_events, with_session_key)
 from envpulse.plans import reports
+from envpulse.plans.archive import archive_events as archive, event_archive
+from envpulse.plans.completeness import store_completeness as completeness
+from envpulse.plans.consolidate import consolidate_sessions as consolidate
 from envpulse.plans.dump import (dump_log_tree as dump_tree, file_quality_report as quality_report,
                                  read_written_events, scan_stats as tree_stats)
 from envpulse.plans.ingest import (delete_sessions_before,
                                    ingest_log_tree as ingest_tree, run_cleanup, upload_events)
+from envpulse.plans.usage_tables import UsageTables
 from envpulse.plans.views import register_views as register_all, view_row_counts
 from envpulse.sources.log_tree import LogTree, MissingLogRoot, log_tree_from_tables, read_log_tree
 from envpulse.sources.store import Store, store_over_tables
@@ -195,6 +199,32 @@ def delete_sessions_cascade(spark, folder):
     return removed
 
 
+def refresh_usage_tables(spark, folder):
+    """Upload the drops and refresh the stored usage copies; the copy of package_daily_usage."""
+    store = fresh_store(spark, folder)
+    copies = UsageTables(store, new_work_dir(spark, "usage"))
+    copies.rebuild()
+    copies.refresh(_upload(spark, folder, store))
+    return copies.package_daily_usage.read()
+
+
+def archive_events(spark, folder):
+    """Archive the events of the drops by month, each once; events, repeats and sessions of each month."""
+    return archive(flat_events(spark, folder), event_archive(spark, new_work_dir(spark, "archive")))
+
+
+def consolidate_sessions(spark, folder):
+    """Merge loaded sessions into one per UTC day, environment and user; the merged sessions."""
+    return consolidate(fresh_store(spark, folder))
+
+
+def store_completeness(spark, folder):
+    """Per month and environment: sessions and packages that the store lacks, and sessions no raw event explains."""
+    columns = ["event_hash", "day", "env_name", "packages"]
+    keyed = keyed_events(spark, folder).select(*columns).union(_tree_keyed(spark, folder).select(*columns))
+    return completeness(keyed, _sessions(spark, folder), _packages(spark, folder), allowlist(spark, folder))
+
+
 # -- the log tree ---------------------------------------------------------
 def scan_log_tree(spark, folder):
     """Every physical line of every scanned log file, with lineage."""
@@ -280,6 +310,20 @@ def ingest_log_tree(spark, folder):
     return ingest_tree(fresh_store(spark, folder), log_tree(spark, folder), allowlist(spark, folder)).summary(spark)
 
 
+def ingest_missing_root(spark, folder):
+    """The entry job on an absent log root, not allowed and allowed; what each run did to the store."""
+    store, allowed, absent, rows = fresh_store(spark, folder), allowlist(spark, folder), new_work_dir(spark, "absent-root"), []
+    for allow_missing in (False, True):
+        run = None
+        try:
+            run = ingest_tree(store, read_log_tree(spark, absent, allow_missing), allowed).run.first()
+        except MissingLogRoot as error:
+            if absent not in str(error):
+                raise
+        rows.append((allow_missing, run is None, run and run["id"], run and run["rows_in_file"], store.sessions().count(), store.packages().count()))
+    return spark.createDataFrame(rows, "allow_missing boolean, failed boolean, run_id long, rows_in_file long, stored_sessions long, stored_packages long")
+
+
 def ingest_with_cleanup(spark, folder):
     """The entry job with cleanup first; the run summary."""
     return ingest_tree(fresh_store(spark, folder), log_tree(spark, folder), allowlist(spark, folder),
@@ -441,6 +485,21 @@ def package_adoption(spark, folder):
     return reports.package_adoption(_sessions(spark, folder), _packages(spark, folder))
 
 
+def env_moves(spark, folder):
+    """For every two environments: shared users, and those who left one before starting the other."""
+    return reports.env_moves(_sessions(spark, folder))
+
+
+def tracked_package_usage(spark, folder):
+    """How much each tracked package spec is used, unused ones included."""
+    return reports.tracked_package_usage(tracked_specs(_t(spark, folder, "package_specs"), TRACKED_SPECS), _sessions(spark, folder), _packages(spark, folder))
+
+
+def ingest_run_health(spark, folder):
+    """Bad rows, half-stored events and pauses of the ingest runs."""
+    return reports.ingest_run_health(_t(spark, folder, "ingest_runs"))
+
+
 def total_users(spark, folder):
     """Distinct users across all environments in the report window."""
     return reports.total_users(_sessions(spark, folder), WINDOW_START, WINDOW_END)

@@ -177,3 +177,43 @@ def total_users(sessions: DataFrame, start=None, end=None) -> DataFrame:
 def list_envs(sessions: DataFrame) -> DataFrame:
     """Every stored environment name, sorted by code points."""
     return sessions.select("env_name").distinct().orderBy("env_name")
+
+
+def env_moves(sessions: DataFrame) -> DataFrame:
+    """For every ordered pair of environments: shared users, and those who left the first before they started the second.
+
+    Each user's sessions shrink to one first and last day per environment before
+    environments are paired, so a user has as many rows as environments at most.
+    """
+    day = F.to_date("event_time")
+    stays = sessions.groupBy("user_id", "env_name").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    visited = stays.groupBy("user_id").agg(F.collect_list(F.struct("env_name", "first", "last")).alias("stays"))
+    pairs = (visited.where(F.size("stays") > 1).select(F.explode("stays").alias("a"), "stays").select("a", F.explode("stays").alias("b"))
+             .where(F.col("a.env_name") != F.col("b.env_name")))
+    return (pairs.groupBy(F.col("a.env_name").alias("from_env"), F.col("b.env_name").alias("to_env"))
+            .agg(F.count(F.lit(1)).alias("shared_users"), F.count_if(F.col("a.last") < F.col("b.first")).alias("moved_users")))
+
+
+def tracked_package_usage(specs: DataFrame, sessions: DataFrame, packages: DataFrame) -> DataFrame:
+    """Sessions, users and last use of every tracked spec (``spec_name, package_name``), unused ones included.
+
+    A session counts once for a spec, whichever of its names it used.
+    """
+    listed = specs.count()
+    used = packages.select("event_hash", "package_name").join(broadcast_if_small(specs, listed), "package_name").select("event_hash", "spec_name").distinct()
+    found = (used.join(sessions.select("event_hash", "user_id", "event_time"), "event_hash").groupBy("spec_name")
+             .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("unique_users"), F.max("event_time").alias("last_used")))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return specs.select("spec_name").distinct().join(found, "spec_name", "left").select("spec_name", zero("sessions"), zero("unique_users"), "last_used")
+
+
+def ingest_run_health(runs: DataFrame) -> DataFrame:
+    """Per ingest run: share of bad rows, events stored only in part, hours since the run before; cleanup runs are left out.
+
+    The audit has one row for each run, so ordering them in one task is cheap.
+    """
+    before = F.lag("run_at").over(Window.orderBy("run_at", "id"))
+    seconds = (F.unix_micros("run_at") - F.unix_micros(before)) / 1e6
+    return (runs.where(~F.col("input_file").eqNullSafe("/dev/null"))
+            .select("id", "run_at", (F.col("bad_rows") / F.nullif(F.col("rows_in_file"), F.lit(0))).alias("bad_share"),
+                    (F.col("rows_parsed") + F.col("bad_rows") - F.col("rows_in_file")).alias("half_stored"), (seconds / 3600).alias("hours_since_previous")))

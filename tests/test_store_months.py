@@ -56,6 +56,7 @@ def test_keys_loaded_from_elsewhere_are_found(spark, tmp_path):
     assert result.sessions_added.count() == 0
     assert rows_of(result.packages_added.select("event_hash", "package_name")) == [(taken, "dask")]
     assert _upload(store, _events(spark, ("ada", "2024-05-01", "dask"))).packages_added.count() == 0
+    assert set(store.tables[PACKAGES_TABLE].versions()) == {LOADED}
 
 
 def test_a_stopped_rewrite_changes_nothing(spark, tmp_path, monkeypatch):

@@ -23,4 +23,4 @@ def read_drop_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                        F.col("_metadata.file_block_start").alias("block_start"),
                        F.monotonically_increasing_id().alias("row_id"),
                        F.col("value").alias("text"))
-    return number_lines(lines, "file_uri").select("drop_file", "line_no", "text")
+    return number_lines(lines, "file_uri", raw).select("drop_file", "line_no", "text")

@@ -104,21 +104,24 @@ def log_tree_from_tables(listing: DataFrame, lines: DataFrame, root: str = "/log
     return LogTree(listing.select(*LOG_FILES.fieldNames()), lines.select(*LOG_LINES.fieldNames()), root)
 
 
-def number_lines(lines: DataFrame, file_col: str) -> DataFrame:
+def number_lines(lines: DataFrame, file_col: str, raw: DataFrame) -> DataFrame:
     """1-based physical line numbers for rows read by Spark's text source.
 
     ``lines`` needs ``block_start`` (``_metadata.file_block_start``) and
     ``row_id`` (``monotonically_increasing_id()`` taken right after the
     scan).  Each file split is read in order inside one task, so a row's
     number is its position in the split plus the lines of earlier splits of
-    the same file; only the small table of splits is shuffled, never a file.
+    the same file.  Each file and each partition of ``raw``, the plain scan, adds
+    one split at most; while these are few, their table is sent to the lines,
+    which then stay where they are.
     """
     splits = lines.groupBy(file_col, "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_first"))
     before = Window.partitionBy(file_col).orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (lines.join(splits.drop("_n"), [file_col, "block_start"])
+    most = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+    return (lines.join(broadcast_if_small(splits.drop("_n"), most), [file_col, "block_start"])
             .withColumn("line_no", (F.col("_offset") + F.col("row_id") - F.col("_first") + 1).cast("int"))
             .drop("_offset", "_first", "block_start", "row_id"))
 
@@ -154,7 +157,7 @@ def read_log_tree(spark: SparkSession, root: str, allow_missing: bool = False) -
                            "^" + _regex_literal(root_uri) + "/", "")
     lines = raw.select(rel.alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
                        F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("text"))
-    numbered = number_lines(lines, "path").select("path", "line_no", "text")
+    numbered = number_lines(lines, "path", raw).select("path", "line_no", "text")
     # The listing (empty files included) with modification times, from one
     # glob over the two folder levels, as Spark's own file index lists it.
     statuses = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/*/*/imports.jsonl")) or []

@@ -9,6 +9,7 @@ their punctuation, and nobody without the key can invert them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import hmac
 import re
 import string
@@ -50,16 +51,24 @@ class Feistel:
     def permute(self, value: int, bound: int, kind: str) -> int:
         """Where ``value`` (0 to ``bound`` - 1) goes; values outside are walked on until they are inside."""
         half = max(1, ((bound - 1).bit_length() + 1) // 2)
-        mask, size = (1 << half) - 1, half // 8 + 9
+        mask = (1 << half) - 1
         while True:
             left, right = value >> half, value & mask
             for n in range(ROUNDS):
-                mixed = hmac.digest(self.key, f"{kind}:{bound}:{n}:{right}".encode(), "sha512")
-                left, right = right, left ^ int.from_bytes(mixed[:size], "big") & mask
+                left, right = right, left ^ self._mixed(kind, bound, n, right, half) & mask
             value = left << half | right
             if value < bound:
                 return value
 
+    def _mixed(self, kind: str, bound: int, n: int, right: int, half: int) -> int:
+        """``half`` keyed bits or more."""
+        size = half // 8 + 9
+        if half <= 512:
+            return int.from_bytes(hmac.digest(self.key, f"{kind}:{bound}:{n}:{right}".encode(), "sha512")[:size], "big")
+        # One checksum is too short for long values, which would stay readable beyond it.
+        seed = hmac.digest(self.key, f"{kind}:{bound:x}:{n}:{right:x}".encode(), "sha512")
+        return int.from_bytes(hashlib.shake_256(seed).digest(size), "big")
+
     def within(self, value: int, bound: int, kind: str, fits: Callable[[int], bool]) -> int:
         """As ``permute``, among the values that ``fits`` accepts; ``value`` is one of them."""
         value = self.permute(value, bound, kind)
@@ -157,7 +166,11 @@ class Pseudonyms:
         return _into(text, self._digits(digits, "ssn", valid)) if valid(digits) else None
 
     def card(self, text: str) -> str:
-        """Card numbers keep their scheme and a right check digit; other long numbers only their length."""
+        """Card numbers keep their scheme and a right check digit; other long numbers only their length.
+
+        The latter may be bank accounts, most of which have no common check
+        digit to tell them by, so they aren't left as they are.
+        """
         digits = re.sub("[ -]", "", text)
         if luhn_digit(digits[:-1]) == int(digits[-1]):
             body = digits[0] + self._digits(digits[1:-1], "card:" + digits[0])

@@ -18,8 +18,12 @@ import pyarrow.compute as pc
 WORDS_KEPT = 700_000
 #: Marks that always start a new token after a letter.
 MARKS = ",.!?;:&%$#*"
+#: White space as Unicode has it.
+WHITE = "[" + "".join(f"\\x{{{c:x}}}" for c in [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]) + "]"
 #: A space inside a run of white space: such runs are split by other rules.
-INNER_SPACE = r"\s (?:\s|\z)"
+INNER_SPACE = f"{WHITE} (?:{WHITE}|\\z)"
+#: In lower case this letter ends in a combining dot, which marks after it would join.
+DOTTED = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 class WordEncoder:
@@ -76,7 +80,8 @@ class WordEncoder:
         coded = words.flatten().dictionary_encode()
         # A word is its stem and the marks at its end, if the stem ends in a letter or digit.
         stems = pc.utf8_rtrim(coded.dictionary, MARKS)
-        stems = pc.if_else(pc.match_substring_regex(stems, r"[\pL\pN]\z"), stems, coded.dictionary)
+        parted = pc.and_not(pc.match_substring_regex(stems, r"[\pL\pN]\z"), pc.ends_with(stems, DOTTED))
+        stems = pc.if_else(parted, stems, coded.dictionary)
         whole, stems = (x.to_numpy(zero_copy_only=False).tolist() for x in (coded.dictionary, stems))
         marks = [w[len(x):] for w, x in zip(whole, stems)]
         pairs = np.stack([self._codes([self.before + x for x in stems]), self._codes(marks)], axis=1)

@@ -6,10 +6,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from envpulse.config import new_work_dir
 from envpulse.llm import jobs, packing, token_files
+from envpulse.llm.token_encoding import WordEncoder
 
 
 def _ids(tokenizers, name, text):
@@ -81,3 +83,17 @@ def test_fill_finds_the_best_sum(seed):
     picked = packing.fill(counts, 200)
     assert sum(k * n for k, n in picked.items()) == max(best)
     assert all(n <= counts[k] for k, n in picked.items())
+
+
+PARTS = ["a", "the", "GAZI", *map(chr, (0x130, 0x131, 0xDF, 0xE9, 0x301, 0x307, 0x327, 0xA0, 0x85, 0x2003, 0x3000, 0x200B, 0x1C, 0xB, 0x65E5, 0x1F600)),
+         " ", " ", " ", "  ", "\n", "\t", "\r", ".", ",", "!?", ":", "'s", "12", "$", "_", "-"]
+
+
+@pytest.mark.parametrize("name, keeps_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_made_up_strings_have_the_tokenizers_ids(tokenizers, name, keeps_spaces):
+    """Turkish capitals, combining marks and unusual white space in any order."""
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(PARTS, rng.integers(1, 10))) for _ in range(40_000)]
+    flat, sizes = WordEncoder(f"{tokenizers}/{name}", keeps_spaces).encode(pa.array(texts), 2)
+    wrong = [t for t, ids in zip(texts, np.split(flat, np.cumsum(sizes)[:-1])) if ids.tolist() != _ids(tokenizers, name, t)]
+    assert not wrong

@@ -111,7 +111,7 @@ def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
 def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist: Allowlist,
                   input_file: str, run_at: dt.datetime | None = None,
                   packages_deleted_existing: int = 0, reliable: bool = False,
-                  audited: bool = False) -> UploadResult:
+                  audited: bool = False, not_before: dt.date | None = None) -> UploadResult:
     """Merge flat events into the store and append one audit row, unless ``audited`` before.
 
     ``events`` are flat events (one per parsed line, repeats kept) with the
@@ -119,7 +119,7 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
     counters see the same rows: kept in executor memory and local disk, or,
     with ``reliable``, written to the session's shared checkpoint folder so
     that a lost executor never forces a re-parse (worth it for very large
-    batches).
+    batches).  Events of days before ``not_before`` are read but add nothing.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     days = with_day(events)
@@ -137,6 +137,8 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         # A key names its day, so only these months can hold it, or a session loaded from elsewhere.
         months = [*counts[2], LOADED]
         keyed = parsed.where("_valid").drop("_valid")
+        if not_before:
+            keyed = keyed.where(F.col("day") >= F.lit(not_before))
         occurrences = package_occurrences(keyed, [*id_cols, "day"], allowlist).persist(StorageLevel.MEMORY_AND_DISK)
         counts = occurrences.agg(F.count_if(F.col("allowed") & F.col("first_in_event")),
                                  F.count_if(~F.col("allowed"))).first()

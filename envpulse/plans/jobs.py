@@ -34,6 +34,7 @@ from envpulse.operators.sessions import (dedupe_sessions as dedupe_keyed, reject
                                          valid_events, with_session_key)
 from envpulse.plans import reports
 from envpulse.plans.archive import archive_events as archive, event_archive
+from envpulse.plans.closing import ClosedMonths
 from envpulse.plans.completeness import store_completeness as completeness
 from envpulse.plans.consolidate import consolidate_sessions as consolidate
 from envpulse.plans.dump import (dump_log_tree as dump_tree, file_quality_report as quality_report,
@@ -53,6 +54,7 @@ CHOSEN_ENV = "wx-25.01"
 FIRST_FILES = 40
 MODIFIED_AFTER = "2025-03-01 00:00:00"
 RETENTION_CUTOFF = "2024-03-01 00:00:00"
+FIRST_OPEN_MONTH = dt.date(2025, 1, 1)
 DROP_ID = ["drop_file", "line_no"]
 DROPS_INPUT = "dump_lines"
 
@@ -218,6 +220,15 @@ def consolidate_sessions(spark, folder):
     return consolidate(fresh_store(spark, folder))
 
 
+def close_old_months(spark, folder):
+    """Close the months before 2025, then upload the drops; monthly usage from kept figures and from the store."""
+    store = fresh_store(spark, folder)
+    closed = ClosedMonths(store, new_work_dir(spark, "closed"))
+    closed.close_before(FIRST_OPEN_MONTH)
+    upload_events(store, flat_events(spark, folder), DROP_ID, allowlist(spark, folder), DROPS_INPUT, not_before=FIRST_OPEN_MONTH)
+    return closed.usage_monthly()
+
+
 def store_completeness(spark, folder):
     """Per month and environment: sessions and packages that the store lacks, and sessions no raw event explains."""
     columns = ["event_hash", "day", "env_name", "packages"]

@@ -11,7 +11,7 @@ Layout
 - ``functions``: column expressions (JSON gate, ISO timestamps, session keys,
   package-name rules).
 - ``sources``: readers for the log tree, NDJSON drops, spec files and the
-  versioned Parquet store.
+  store of Parquet tables by month.
 - ``operators``: DataFrame -> DataFrame building blocks (sessions, packages,
   usage views, data-quality checks).
 - ``plans``: end-to-end jobs (dump, upload, ingest, cleanup, dashboard reports,

@@ -8,6 +8,7 @@ weighs the rules and drops most.  The rest becomes one Spark column expression.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -77,16 +78,20 @@ def tree_paths(node, before: tuple[Condition, ...] = ()) -> list[tuple[Condition
 def fit_rules(labelled: DataFrame, *, text: str = "text", label: str = "label") -> RuleEnsemble:
     """Learn from rows with a label of 0 or 1; others are left out.
 
-    Above ``SAMPLE_ROWS`` rows, a share of them chosen by a hash of the text is
-    used.  With only one label, or no rows, the score is constant.
+    Above ``SAMPLE_ROWS`` rows, a share of them chosen by a hash of the whole row
+    is used, so that copies of a text with other ids are drawn one by one.  With
+    only one label among all rows or those drawn, or no rows, the score is constant.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("label in (0, 1)")
+    drawn_by = F.pmod(F.xxhash64(F.to_json(F.struct("*")), F.lit("quality sample")), F.lit(1_000_000))
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), drawn_by.alias("draw")).where("label in (0, 1)")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleEnsemble({0.0: -5.0, 1.0: 5.0}.get(next(iter(counts), None), 0.0), ())
     share = min(1.0, SAMPLE_ROWS / sum(counts.values()))
-    sample = rows.where(F.pmod(F.xxhash64("text", F.lit("quality sample")), F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.where(F.col("draw") < share * 1_000_000)
     learned = saved(sample.select("label", statistics(F.col("text")).alias("s")))
+    if learned.select("label").distinct().count() < 2:
+        return RuleEnsemble(log(counts[1.0] / counts[0.0]), ())
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(learned.select("label", "s.*"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="onethird").fit(vectors)
     rules = sorted({p for tree in forest.trees for p in tree_paths(tree._call_java("rootNode"))})

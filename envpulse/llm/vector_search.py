@@ -74,7 +74,7 @@ def search_list(queries: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFra
     for query_id, key, vec in zip(queries["vec_id"], queries["query_key"], queries["vec"]):
         vec = np.asarray(vec, float)
         length = np.sqrt((vec * vec).sum())
-        near = adaptive_scan(blocks, vec / length @ turn, k + 1)  # the query itself may be one
+        near = adaptive_scan(blocks, vec / length @ turn, k + int((ids == query_id).sum()))  # the query's own rows may be the nearest
         near = near[ids[near] != query_id]
         score = (vectors[near] * vec).sum(axis=1) / (lengths[near] * length)
         best = np.lexsort((ids[near], -score))[:k]

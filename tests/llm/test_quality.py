@@ -20,3 +20,12 @@ def test_awkward_rows(spark, awkward, no_documents):
         scores = [r[0] for r in awkward.select(rules.score(F.col("text"))).collect()]
         assert len(scores) == awkward.count() and all(0 <= s <= 1 for s in scores)
     assert no_documents.select(rules.score(F.col("text"))).count() == 0
+
+
+def test_few_texts_with_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 200)
+    named = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 'A GOOD text.', '#### 1234') AS text", "int(id % 2 = 0) AS label")
+    for labelled in (named, named.drop("id")):  # without ids, the copies are drawn together or not at all
+        rules = quality.fit_rules(labelled)
+        good, bad = (named.where(f"id = {k}").select(rules.score(F.col("text"))).first()[0] for k in (0, 1))
+        assert good > 0.9 > 0.1 > bad if labelled is named else 0 <= bad <= good <= 1

@@ -29,3 +29,12 @@ def test_awkward_vectors(spark):
     got = [tuple(r) for r in vector_search.nearest_vectors(frame, F.col("vec_id") == 0).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 2, 1.0), (0, 4, 9, 0.0)]
     assert vector_search.nearest_vectors(frame.where("vec_id in (3, 4, 5)"), F.lit(True)).count() == 0
+
+
+def test_repeated_query_rows_keep_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = [(0, [1.0] * 32)] * 30 + [(k, (1 + rng.normal(size=32)).tolist()) for k in range(1, 200)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_vectors(frame, F.col("vec_id") == 0, lists=1, probes=1).orderBy("rank").collect()
+    cosines = [vector_search.unit(np.array([v]))[0].sum() for _, v in rows[30:]]
+    assert [r.vec_id for r in found] == (np.argsort(cosines)[::-1][:5] + 1).tolist()

@@ -47,7 +47,9 @@ def append_columns(docs: DataFrame, text: str, added: str, start: Callable[[], C
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [f.name for f in docs.schema if f.name.lower() not in names]
-    source = docs.select(*[docs[f"`{n}`"] for n in dict.fromkeys([*kept, text])])
+    # Arrow gets the columns by number, as names with dots can't be sent there.
+    sent = {n: f"c{k}" for k, n in enumerate(dict.fromkeys([*kept, text]))}
+    source = docs.select(*[docs[f"`{n}`"].alias(c) for n, c in sent.items()])
     schema = StructType([*[docs.schema[n] for n in kept], *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,9 +57,9 @@ def append_columns(docs: DataFrame, text: str, added: str, start: Callable[[], C
 
         compute, kinds = start(), [to_arrow_type(f.dataType) for f in new]
         for batch in batches:
-            for part in slices(batch, text):
-                made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(compute(part.column(text)), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*[part.column(n) for n in kept], *made], names=schema.names)
+            for part in slices(batch, sent[text]):
+                made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(compute(part.column(sent[text])), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*[part.column(sent[n]) for n in kept], *made], names=schema.names)
 
     return source.mapInArrow(run, schema)
 

@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     and ``component_id`` is its smallest document id (null if it has none).
     Fewer words than a shingle are one shingle; null, empty and blank texts
     have fingerprint zero, and are linked like any other.  Repeated rows stay,
-    in one component.  Columns with these names are replaced.
+    in one component.  Columns with these names are replaced; those named ``fp``,
+    ``node`` or ``root`` are left out.
 
     Copies meet in one fingerprint before any are compared, and only
     fingerprints, never texts, are shuffled.

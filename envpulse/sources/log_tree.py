@@ -104,7 +104,7 @@ def log_tree_from_tables(listing: DataFrame, lines: DataFrame, root: str = "/log
     return LogTree(listing.select(*LOG_FILES.fieldNames()), lines.select(*LOG_LINES.fieldNames()), root)
 
 
-def number_lines(lines: DataFrame, file_col: str, raw: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, file_col: str, raw: DataFrame | None = None) -> DataFrame:
     """1-based physical line numbers for rows read by Spark's text source.
 
     ``lines`` needs ``block_start`` (``_metadata.file_block_start``) and
@@ -113,15 +113,17 @@ def number_lines(lines: DataFrame, file_col: str, raw: DataFrame) -> DataFrame:
     number is its position in the split plus the lines of earlier splits of
     the same file.  Each file and each partition of ``raw``, the plain scan, adds
     one split at most; while these are few, their table is sent to the lines,
-    which then stay where they are.
+    which then stay where they are.  Without ``raw`` Spark chooses the join.
     """
     splits = lines.groupBy(file_col, "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_first"))
     before = Window.partitionBy(file_col).orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    most = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    return (lines.join(broadcast_if_small(splits.drop("_n"), most), [file_col, "block_start"])
+    splits = splits.drop("_n")
+    if raw is not None:
+        splits = broadcast_if_small(splits, len(raw.inputFiles()) + raw.rdd.getNumPartitions())
+    return (lines.join(splits, [file_col, "block_start"])
             .withColumn("line_no", (F.col("_offset") + F.col("row_id") - F.col("_first") + 1).cast("int"))
             .drop("_offset", "_first", "block_start", "row_id"))
 

@@ -13,10 +13,10 @@ def read_spec_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     from envpulse.sources.log_tree import number_lines
 
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("file_uri"),
-                     F.col("_metadata.file_block_start").alias("block_start"),
-                     F.monotonically_increasing_id().alias("row_id"),
-                     F.col("value").alias("text")))
-    numbered = number_lines(lines, "file_uri")
+    raw = spark.read.text(paths)
+    lines = raw.select(F.col("_metadata.file_path").alias("file_uri"),
+                       F.col("_metadata.file_block_start").alias("block_start"),
+                       F.monotonically_increasing_id().alias("row_id"),
+                       F.col("value").alias("text"))
+    numbered = number_lines(lines, "file_uri", raw)
     return numbered.select(F.col("file_uri").alias("spec_file"), "line_no", "text")

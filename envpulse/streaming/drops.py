@@ -30,13 +30,14 @@ def read_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
             .select(F.col("_metadata.file_name").alias("drop_file"), F.col("value").alias("text")))
 
 
-def write_drops(lines: DataFrame, folder: str) -> None:
+def write_drops(lines: DataFrame, folder: str) -> int:
     """Write drop lines ``(drop_file, line_no, text, arrived_at)`` as text, a folder ``drop_file=<name>`` for each drop.
 
     Streams take files by their time, so the new files' times are set in the
     order in which the drops arrived, those of one moment by name.  They lie one
     millisecond apart: a stream passes over files much older than its newest.
     A long drop becomes several files, so that no task writes all of it.
+    Returns the number of new files.
     """
     spark, part = lines.sparkSession, F.floor(F.col("line_no") / LINES_PER_FILE)
     arrived = lines.groupBy("drop_file").agg(F.min("arrived_at").alias("at")).orderBy("at", "drop_file").select("drop_file").collect()
@@ -51,6 +52,7 @@ def write_drops(lines: DataFrame, folder: str) -> None:
     start = int(time.time() * 1000)
     for k, path in enumerate(sorted(written, key=lambda path: (rank[name(path)], path))):
         files.setTimes(path_of(path), start + k, -1)
+    return len(written)
 
 
 def _written_files(spark: SparkSession, folder: str) -> list[str]:

@@ -1,8 +1,8 @@
 """Named streaming jobs over a folder of tables.
 
 Each writes the drops of ``dump_lines`` to a fresh folder in the shared work
-folder, runs a streaming job over them until all are consumed, some files per
-micro-batch, and returns what its sink holds.
+folder, runs a streaming job over them until all are consumed, in a few
+micro-batches, and returns what its sink holds.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from envpulse.streaming.drops import read_written_drops, write_drops
 from envpulse.streaming.ingest import ingest_stream
 from envpulse.streaming.usage import read_latest_usage, stream_usage_daily, write_usage
 
-DROPS_PER_BATCH = 5
+#: A micro-batch takes seconds however small it is, as it saves the state of every partition.  So a
+#: backlog of many files is consumed in larger batches, not in more.
+FILES_PER_BATCH, MOST_BATCHES = 5, 8
 
 
-def _staged(spark: SparkSession, folder: str) -> tuple[str, str]:
+def _staged(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """A new work folder and the drops as a stream."""
     work = new_work_dir(spark, "stream")
-    write_drops(read_table(spark, folder, "dump_lines"), f"{work}/drops")
-    return work, f"{work}/drops"
+    n_files = write_drops(read_table(spark, folder, "dump_lines"), f"{work}/drops")
+    return work, read_written_drops(spark, f"{work}/drops", max(FILES_PER_BATCH, -(-n_files // MOST_BATCHES)))
 
 
 def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +34,7 @@ def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     work, drops = _staged(spark, folder)
     store = jobs.fresh_store(spark, folder)
     base = store.sessions()
-    query = ingest_stream(store, read_written_drops(spark, drops, DROPS_PER_BATCH), f"{work}/ckpt",
+    query = ingest_stream(store, drops, f"{work}/ckpt",
                           jobs.allowlist(spark, folder))
     query.awaitTermination()
     return (store.sessions().join(base.select("event_hash"), "event_hash", "left_anti")
@@ -41,7 +44,7 @@ def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_stream_job(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
     """Each user-day session of the drops, emitted once across batches."""
     work, drops = _staged(spark, folder)
-    query = write_sessions(dedupe_stream(read_written_drops(spark, drops, DROPS_PER_BATCH), watermark),
+    query = write_sessions(dedupe_stream(drops, watermark),
                            f"{work}/sessions", f"{work}/ckpt")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/sessions")
@@ -55,7 +58,7 @@ def stream_watermarked_dedupe_job(spark: SparkSession, folder: str) -> DataFrame
 def stream_usage_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup after every drop has been consumed."""
     work, drops = _staged(spark, folder)
-    query = write_usage(stream_usage_daily(read_written_drops(spark, drops, DROPS_PER_BATCH)),
+    query = write_usage(stream_usage_daily(drops),
                         f"{work}/usage", f"{work}/ckpt")
     query.awaitTermination()
     return read_latest_usage(spark, f"{work}/usage")

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
@@ -56,3 +59,16 @@ def test_ingest_stream_restart_equals_batch(spark, sf001):
     runs = store.runs().where(F.col("input_file").startswith(BATCH_INPUT_PREFIX))
     assert runs.count() > runs_after_first > 0
     assert runs.select("input_file").distinct().count() == runs.count()
+
+
+@pytest.mark.parametrize("job", ["dedupe_stream_job"])
+def test_a_backlog_of_many_drops_takes_few_batches(spark, tmp_path, monkeypatch, job):
+    """The drops and their users are made up for the test."""
+    event = lambda k: json.dumps({"env_name": "ocean", "user_id": f"user{k}", "timestamp": "2024-05-01T08:00:00", "packages": []})
+    lines = spark.createDataFrame([(f"drop{k:02}.ndjson", 1, event(k)) for k in range(60)], "drop_file string, line_no int, text string")
+    lines.withColumn("arrived_at", F.lit("2024-05-02 00:00:00").cast("timestamp")).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    monkeypatch.setattr(sj, "new_work_dir", lambda spark, label: f"{tmp_path}/{label}")
+    found = getattr(sj, job)(spark, str(tmp_path))
+    assert found.agg(F.sum("sessions") if "sessions" in found.columns else F.count("*")).first()[0] == 60
+    batches = [p for p in (tmp_path / "stream" / "ckpt" / "commits").iterdir() if p.name.isdigit()]
+    assert 1 < len(batches) <= 8

@@ -61,7 +61,7 @@ def test_ingest_stream_restart_equals_batch(spark, sf001):
     assert runs.select("input_file").distinct().count() == runs.count()
 
 
-@pytest.mark.parametrize("job", ["dedupe_stream_job", "stream_usage_daily_job"])
+@pytest.mark.parametrize("job", ["dedupe_stream_job", "stream_usage_daily_job", "stream_watermarked_dedupe_job"])
 def test_a_backlog_of_many_drops_takes_few_batches(spark, tmp_path, monkeypatch, job):
     """The drops and their users are made up for the test."""
     event = lambda k: json.dumps({"env_name": "ocean", "user_id": f"user{k}", "timestamp": "2024-05-01T08:00:00", "packages": []})

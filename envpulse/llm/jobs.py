@@ -105,7 +105,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a quarter of them is held out from learning."""
     docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     known = labels.where(fold(F.col("doc_id"), 4) != 2).select("doc_id", F.col("quality").alias("label"))
-    score = quality.fit_rules(docs.join(known, "doc_id")).score(F.col("text"))
+    sent = F.broadcast(known) if known.count() <= LABELS_SENT else known
+    score = quality.fit_rules(docs.join(sent, "doc_id")).score(F.col("text"))
     scored = docs.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -93,9 +93,9 @@ def new_package_pairs(batch_pairs: DataFrame, stored: DataFrame, batch_sessions:
 
 def beside_their_sessions(pairs: DataFrame, loaded: DataFrame, batch_sessions: int) -> DataFrame:
     """``pairs`` in the month where their session lies: ``loaded`` if it came from elsewhere."""
-    keys = pairs.select("event_hash").distinct()
-    keys = F.broadcast(keys) if batch_sessions <= BATCH_KEYS_BROADCAST_LIMIT else keys
-    there = loaded.select("event_hash").join(keys, "event_hash", "left_semi").withColumn("_there", F.lit(LOADED))
+    there = loaded.select("event_hash").withColumn("_there", F.lit(LOADED))
+    if batch_sessions <= BATCH_KEYS_BROADCAST_LIMIT:
+        there = there.join(F.broadcast(pairs.select("event_hash").distinct()), "event_hash", "left_semi")
     return pairs.join(there, "event_hash", "left").withColumn("month", F.coalesce("_there", "month")).drop("_there")
 
 
@@ -150,8 +150,9 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
             SESSIONS_TABLE,
             session_rows(new_sessions(batch_sessions, store.read(SESSIONS_TABLE, months), rows_parsed), run_at)
             .withColumn("month", month_of(F.col("event_time"))))
-        batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event"))
-                       .select("event_hash", "package_name", month_of(F.col("day")).alias("month")).distinct())
+        # A key has one day.  Grouped by the stored key alone, pairs are where the comparison with the store needs them.
+        batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event")).groupBy("event_hash", "package_name")
+                       .agg(F.min("day").alias("day")).select("event_hash", "package_name", month_of(F.col("day")).alias("month")))
         new_pairs = new_package_pairs(batch_pairs, store.read(PACKAGES_TABLE, months), rows_parsed)
         added_packages = store.append(
             PACKAGES_TABLE,

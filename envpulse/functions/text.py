@@ -64,6 +64,11 @@ def member(record: Column, name: str) -> Column:
     return F.try_variant_get(record, f"$[0].{name}", "variant")
 
 
+def members(record: Column, names: list[str]) -> Column:
+    """Several top-level members at once, as a struct of Variants; each is as :func:`member` gives it."""
+    return F.try_variant_get(record, "$[0]", f"struct<{', '.join(f'{n}: variant' for n in names)}>")
+
+
 def as_json_string(v: Column) -> Column:
     """The value when it is a JSON string, else null."""
     return F.when(json_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpulse.functions.text import py_strip
+from envpulse.operators.ordering import settle
 
 _DATE = r"(\d{4})(?:-(\d{2})-(\d{2})|(\d{2})(\d{2})|-W(\d{2})(?:-(\d))?)"
 _TIME = r"(\d{2})(?::(\d{2})(?::(\d{2})(?:[.,]\d+)?)?|(\d{2})(?:(\d{2})(?:[.,]\d+)?)?)?"
@@ -110,15 +111,28 @@ def _day_from_groups(ints: Column) -> Column:
     return F.when(ints.isNotNull() & ok, F.date_from_unix_date(_div(seconds, 86400).cast("int")))
 
 
+# The usual forms: seconds given, and no offset or a plain one.  All of these have a valid time of day.
+_USUAL = r"^[1-9]\d{3}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+_IN_UTC = _USUAL + r"(Z|\+00:00)?\z"
+_WITH_OFFSET = _USUAL + r"[+-](0\d|1[0-7]):[0-5]\d\z"
+
+
 def with_utc_day(df: DataFrame, src: str, out: str = "day") -> DataFrame:
     """Add ``out``: the UTC date of the ISO timestamp text in ``src`` (null when invalid).
 
     The regex runs once per row in its own projection, which turns the
     captures into an int array; the next one does integer date arithmetic on
-    it (no date formatter or calendar object per row).
+    it (no date formatter or calendar object per row).  Texts in a usual form
+    skip both: their day is a cast away.
     """
-    tmp = f"_{out}_iso_parts"
-    return df.withColumn(tmp, _iso_groups(F.col(src))).withColumn(out, _day_from_groups(F.col(tmp))).drop(tmp)
+    usual, tmp, text = f"_{out}_usual", f"_{out}_iso_parts", F.col(src)
+    instant = F.unix_micros(text.try_cast("timestamp"))
+    day = (F.when(text.rlike(_IN_UTC), F.struct(F.substring(text, 1, 10).try_cast("date").alias("day")))
+           .when(text.rlike(_WITH_OFFSET), F.struct(F.date_from_unix_date(_div(instant, 86_400_000_000).cast("int")).alias("day"))))
+    return (settle(df.withColumn(usual, day))
+            .withColumn(tmp, F.when(F.col(usual).isNull(), _iso_groups(text)))
+            .withColumn(out, F.when(F.col(usual).isNotNull(), F.col(usual)["day"]).otherwise(_day_from_groups(F.col(tmp))))
+            .drop(usual, tmp))
 
 
 def utc_day(raw: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from envpulse.operators.ordering import settle
 from envpulse.functions.text import (as_json_string, as_scalar_text, as_string_array,
-                                     as_whole_number, member, is_truthy, json_record,
-                                     json_text_or_string, strip_bom_and_space)
+                                     as_whole_number, is_truthy, json_record,
+                                     json_text_or_string, members, strip_bom_and_space)
 
 BLANK, BAD, EVENT = "blank", "bad", "event"
 
@@ -37,13 +37,21 @@ def bad_lines(scan: DataFrame) -> DataFrame:
             .select("source_file", "source_line", "value"))
 
 
+PROCESS_FIELDS = ["timestamp", "pid", "sys_executable", "sys_prefix", "packages"]
+
+
+def _with_members(parsed: DataFrame, names: list[str]) -> DataFrame:
+    """``parsed`` with the members ``names`` of its payload as struct ``payload``: the object is walked once."""
+    return settle(parsed.withColumn("payload", members(F.col("payload"), names)))
+
+
 def _payload_fields(payload: Column) -> dict[str, Column]:
     return {
-        "timestamp": as_scalar_text(member(payload, "timestamp")),
-        "pid": as_whole_number(member(payload, "pid"), "bigint"),
-        "sys_executable": as_json_string(member(payload, "sys_executable")),
-        "sys_prefix": as_json_string(member(payload, "sys_prefix")),
-        "packages": as_string_array(member(payload, "packages")),
+        "timestamp": as_scalar_text(payload["timestamp"]),
+        "pid": as_whole_number(payload["pid"], "bigint"),
+        "sys_executable": as_json_string(payload["sys_executable"]),
+        "sys_prefix": as_json_string(payload["sys_prefix"]),
+        "packages": as_string_array(payload["packages"]),
     }
 
 
@@ -54,9 +62,9 @@ def flatten_log_events(scan: DataFrame) -> DataFrame:
     ``user`` when truthy (non-strings as their JSON text), else the user
     folder.  Other fields are read as :func:`read_flat_events` reads them.
     """
-    parsed = classify_lines(scan, "value").where(F.col("line_kind") == EVENT)
+    parsed = _with_members(classify_lines(scan, "value").where(F.col("line_kind") == EVENT), ["user", *PROCESS_FIELDS])
     p = F.col("payload")
-    user = member(p, "user")
+    user = p["user"]
     f = _payload_fields(p)
     return parsed.select(
         "env_name",
@@ -73,19 +81,20 @@ def flatten_log_events(scan: DataFrame) -> DataFrame:
 
 def flat_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Flat-event columns of classified drop lines (``payload`` as from :func:`classify_lines`)."""
+    parsed = _with_members(parsed, ["env_name", "user_id", "source_file", "source_line", *PROCESS_FIELDS])
     p = F.col("payload")
     f = _payload_fields(p)
     return parsed.select(
         *keep,
-        as_json_string(member(p, "env_name")).alias("env_name"),
-        as_json_string(member(p, "user_id")).alias("user_id"),
+        as_json_string(p["env_name"]).alias("env_name"),
+        as_json_string(p["user_id"]).alias("user_id"),
         f["timestamp"].alias("timestamp"),
         f["pid"].alias("pid"),
         f["sys_executable"].alias("sys_executable"),
         f["sys_prefix"].alias("sys_prefix"),
         f["packages"].alias("packages"),
-        as_json_string(member(p, "source_file")).alias("source_file"),
-        as_whole_number(member(p, "source_line"), "int").alias("source_line"),
+        as_json_string(p["source_file"]).alias("source_file"),
+        as_whole_number(p["source_line"], "int").alias("source_line"),
     )
 
 

@@ -140,3 +140,11 @@ def test_package_arrays(spark):
     df = spark.createDataFrame([("d", i, t) for i, t in enumerate(cases)], "drop_file string, line_no int, text string")
     got = {r.line_no: r.packages for r in read_flat_events(df).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_usual_timestamps_have_the_day_of_the_full_rule(spark):
+    from envpulse.functions.timestamps import utc_day, with_utc_day
+    texts = [d + t + o for d in ("2024-05-01", "2024-02-30", "0001-01-01", "1582-10-10", "9999-12-31")
+             for t in ("T00:30:00", " 23:30:00.5", "T24:00:00", "T08:00") for o in ("", "Z", "+05:30", "-17:30", "-23:59", "\n")]
+    days = with_utc_day(spark.createDataFrame([(t,) for t in texts], "text string"), "text").withColumn("full", utc_day(F.col("text")))
+    assert days.where("day is not null").count() > 40 and days.where("not (day <=> full)").count() == 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpulse.operators.packages import Allowlist, explode_packages
+from envpulse.config import work_root
+from envpulse.functions.packages import is_not_stdlib
+from envpulse.operators.packages import Allowlist, normalised_names
 
 COUNTS = ["expected_sessions", "missing_sessions", "expected_packages", "missing_packages", "unexplained_sessions"]
 
@@ -18,9 +20,14 @@ def store_completeness(keyed: DataFrame, sessions: DataFrame, packages: DataFram
     counts in the month of its own time.
     """
     first = lambda day: F.trunc(day, "month").alias("period_start")
-    expected = keyed.select("event_hash", first("day"), "env_name").distinct()
-    names = explode_packages(keyed, ["day", "env_name"])
-    pairs = allowlist.keep(names).select("event_hash", "package_name", first("day"), "env_name").distinct()
+    # The events are parsed once: a session without an allowed package has a row without name.
+    name = F.col("package_name")
+    names = normalised_names(keyed).select("event_hash", first("day"), "env_name", F.explode_outer(F.array_distinct("names")).alias("package_name"))
+    allowed = allowlist.flag(names).withColumn("package_name", F.when(F.col("allowed") & is_not_stdlib(name), name)).drop("allowed")
+    work_root(keyed.sparkSession)  # makes sure a checkpoint folder is set
+    met = allowed.distinct().checkpoint()
+    expected = met.drop("package_name").distinct()
+    pairs = met.where(name.isNotNull())
     stored = sessions.select("event_hash", first("event_time"), "env_name")
 
     def marked(rows: DataFrame, others: DataFrame, keys: list[str], **counts: Column | str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from envpulse.config import new_work_dir
 from envpulse.plans import jobs
+from envpulse.schemas import INPUT_TABLES
 from envpulse.sources.tables import read_table
 from envpulse.streaming import jobs as sj
 from envpulse.streaming.drops import read_written_drops, write_drops
@@ -61,12 +62,15 @@ def test_ingest_stream_restart_equals_batch(spark, sf001):
     assert runs.select("input_file").distinct().count() == runs.count()
 
 
-@pytest.mark.parametrize("job", ["dedupe_stream_job", "stream_usage_daily_job", "stream_watermarked_dedupe_job"])
+@pytest.mark.parametrize("job", ["dedupe_stream_job", "stream_usage_daily_job", "stream_watermarked_dedupe_job", "ingest_stream_job"])
 def test_a_backlog_of_many_drops_takes_few_batches(spark, tmp_path, monkeypatch, job):
     """The drops and their users are made up for the test."""
     event = lambda k: json.dumps({"env_name": "ocean", "user_id": f"user{k}", "timestamp": "2024-05-01T08:00:00", "packages": []})
     lines = spark.createDataFrame([(f"drop{k:02}.ndjson", 1, event(k)) for k in range(60)], "drop_file string, line_no int, text string")
     lines.withColumn("arrived_at", F.lit("2024-05-02 00:00:00").cast("timestamp")).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    for table in ("env_sessions", "session_packages", "ingest_runs"):
+        spark.createDataFrame([], INPUT_TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame([("tracked.txt", 1, "- tidewatch")], INPUT_TABLES["package_specs"]).write.parquet(f"{tmp_path}/package_specs.parquet")
     monkeypatch.setattr(sj, "new_work_dir", lambda spark, label: f"{tmp_path}/{label}")
     found = getattr(sj, job)(spark, str(tmp_path))
     assert found.agg(F.sum("sessions") if "sessions" in found.columns else F.count("*")).first()[0] == 60

@@ -7,7 +7,10 @@ micro-batches, and returns what its sink holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from envpulse.config import new_work_dir
 from envpulse.plans import jobs
@@ -20,6 +23,8 @@ from envpulse.streaming.usage import read_latest_usage, stream_usage_daily, writ
 #: A micro-batch takes seconds however small it is, as it saves the state of every partition.  So a
 #: backlog of many files is consumed in larger batches, not in more.
 FILES_PER_BATCH, MOST_BATCHES = 5, 8
+#: Drops of this size have a partition of their own in each shuffle and in the kept state.
+BYTES_PER_PARTITION = 64 << 20
 
 
 def _staged(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
@@ -29,14 +34,32 @@ def _staged(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     return work, read_written_drops(spark, f"{work}/drops", max(FILES_PER_BATCH, -(-n_files // MOST_BATCHES)))
 
 
+def _consume(spark: SparkSession, work: str, start: Callable[[], StreamingQuery]) -> None:
+    """Run a stream over the drops of ``work`` to its end, with as many partitions as cores, or more for large drops.
+
+    A stream keeps the number of shuffle partitions that it starts with, and every
+    batch saves files for each of them, however few rows they hold.
+    """
+    drops = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/drops")
+    size = drops.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(drops).getLength()
+    settings = {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_PARTITION))}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        start().awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Session rows the streaming ingest appends to a store over all batches."""
     work, drops = _staged(spark, folder)
     store = jobs.fresh_store(spark, folder)
     base = store.sessions()
-    query = ingest_stream(store, drops, f"{work}/ckpt",
-                          jobs.allowlist(spark, folder))
-    query.awaitTermination()
+    allowed = jobs.allowlist(spark, folder)
+    _consume(spark, work, lambda: ingest_stream(store, drops, f"{work}/ckpt", allowed))
     return (store.sessions().join(base.select("event_hash"), "event_hash", "left_anti")
             .select(*jobs.SESSION_COLUMNS))
 
@@ -44,9 +67,7 @@ def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_stream_job(spark: SparkSession, folder: str, watermark: str | None = None) -> DataFrame:
     """Each user-day session of the drops, emitted once across batches."""
     work, drops = _staged(spark, folder)
-    query = write_sessions(dedupe_stream(drops, watermark),
-                           f"{work}/sessions", f"{work}/ckpt")
-    query.awaitTermination()
+    _consume(spark, work, lambda: write_sessions(dedupe_stream(drops, watermark), f"{work}/sessions", f"{work}/ckpt"))
     return spark.read.parquet(f"{work}/sessions")
 
 
@@ -58,7 +79,5 @@ def stream_watermarked_dedupe_job(spark: SparkSession, folder: str) -> DataFrame
 def stream_usage_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup after every drop has been consumed."""
     work, drops = _staged(spark, folder)
-    query = write_usage(stream_usage_daily(drops),
-                        f"{work}/usage", f"{work}/ckpt")
-    query.awaitTermination()
+    _consume(spark, work, lambda: write_usage(stream_usage_daily(drops), f"{work}/usage", f"{work}/ckpt"))
     return read_latest_usage(spark, f"{work}/usage")

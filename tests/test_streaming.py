@@ -76,3 +76,19 @@ def test_a_backlog_of_many_drops_takes_few_batches(spark, tmp_path, monkeypatch,
     assert found.agg(F.sum("sessions") if "sessions" in found.columns else F.count("*")).first()[0] == 60
     batches = [p for p in (tmp_path / "stream" / "ckpt" / "commits").iterdir() if p.name.isdigit()]
     assert 1 < len(batches) <= 8
+
+
+def test_a_small_stream_keeps_few_state_files(spark, tmp_path, monkeypatch):
+    """The drops and their users are made up for the test."""
+    event = lambda k: json.dumps({"env_name": "ocean", "user_id": f"user{k}", "timestamp": "2024-05-01T08:00:00", "packages": []})
+    lines = spark.createDataFrame([(f"drop{k}.ndjson", 1, event(k)) for k in range(6)], "drop_file string, line_no int, text string")
+    lines.withColumn("arrived_at", F.lit("2024-05-02 00:00:00").cast("timestamp")).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    monkeypatch.setattr(sj, "new_work_dir", lambda spark, label: f"{tmp_path}/{label}")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        assert sj.dedupe_stream_job(spark, str(tmp_path)).count() == 6
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "stream" / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]) == cores

@@ -38,11 +38,13 @@ def _consume(spark: SparkSession, work: str, start: Callable[[], StreamingQuery]
     """Run a stream over the drops of ``work`` to its end, with as many partitions as cores, or more for large drops.
 
     A stream keeps the number of shuffle partitions that it starts with, and every
-    batch saves files for each of them, however few rows they hold.
+    batch saves files for each of them, however few rows they hold.  Small drops
+    count with little more than their size, so that tasks get equal shares.
     """
     drops = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/drops")
     size = drops.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(drops).getLength()
-    settings = {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_PARTITION))}
+    settings = {"spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_PARTITION)),
+                "spark.sql.files.openCostInBytes": 64 << 10}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

@@ -23,15 +23,17 @@ from envpulse.streaming.usage import read_latest_usage, stream_usage_daily, writ
 #: A micro-batch takes seconds however small it is, as it saves the state of every partition.  So a
 #: backlog of many files is consumed in larger batches, not in more.
 FILES_PER_BATCH, MOST_BATCHES = 5, 8
+#: Each batch of an ingest is an upload of some tens of Spark jobs.
+MOST_UPLOADS = 4
 #: Drops of this size have a partition of their own in each shuffle and in the kept state.
 BYTES_PER_PARTITION = 64 << 20
 
 
-def _staged(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+def _staged(spark: SparkSession, folder: str, most_batches: int = MOST_BATCHES) -> tuple[str, DataFrame]:
     """A new work folder and the drops as a stream."""
     work = new_work_dir(spark, "stream")
     n_files = write_drops(read_table(spark, folder, "dump_lines"), f"{work}/drops")
-    return work, read_written_drops(spark, f"{work}/drops", max(FILES_PER_BATCH, -(-n_files // MOST_BATCHES)))
+    return work, read_written_drops(spark, f"{work}/drops", max(FILES_PER_BATCH, -(-n_files // most_batches)))
 
 
 def _consume(spark: SparkSession, work: str, start: Callable[[], StreamingQuery]) -> None:
@@ -57,7 +59,7 @@ def _consume(spark: SparkSession, work: str, start: Callable[[], StreamingQuery]
 
 def ingest_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Session rows the streaming ingest appends to a store over all batches."""
-    work, drops = _staged(spark, folder)
+    work, drops = _staged(spark, folder, MOST_UPLOADS)
     store = jobs.fresh_store(spark, folder)
     base = store.sessions()
     allowed = jobs.allowlist(spark, folder)

@@ -122,7 +122,8 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
     batches).  Events of days before ``not_before`` are read but add nothing.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
-    days = with_day(events)
+    # Other fields aren't stored, so they are neither read out of the lines nor kept.
+    days = with_day(events.select("env_name", "user_id", "timestamp", "packages", "source_file")).drop("timestamp")
     valid = F.col("env_name").isNotNull() & F.col("user_id").isNotNull() & F.col("day").isNotNull()
     parsed = settle(with_session_key(days.withColumn("_valid", valid)))
     if reliable:
@@ -139,7 +140,7 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         keyed = parsed.where("_valid").drop("_valid")
         if not_before:
             keyed = keyed.where(F.col("day") >= F.lit(not_before))
-        occurrences = package_occurrences(keyed, [*id_cols, "day"], allowlist).persist(StorageLevel.MEMORY_AND_DISK)
+        occurrences = package_occurrences(keyed, ["day"], allowlist).persist(StorageLevel.MEMORY_AND_DISK)
         counts = occurrences.agg(F.count_if(F.col("allowed") & F.col("first_in_event")),
                                  F.count_if(~F.col("allowed"))).first()
         packages_inserted, skipped = int(counts[0]), int(counts[1])

@@ -41,8 +41,12 @@ def archive_events(events: DataFrame, archive: MonthlyTable) -> DataFrame:
     month = F.when(valid, month_of(F.col("day"))).otherwise(UNDATED)
     dated = settle(with_session_key(with_day(distinct)).withColumn("month", month)).checkpoint()
     met = [r[0] for r in dated.select("month").distinct().collect()]
-    stored = archive.read(met, with_month=True)
-    archive.append(dated.select(*FIELDS, "month").subtract(stored.select(*FIELDS, "month")).checkpoint())
+    new, known = dated.select(*FIELDS, "month"), [month for month in archive.versions() if month in met]
+    if known:  # only their events can be stored already
+        stored = archive.read(known, with_month=True).select(*FIELDS, "month")
+        again = F.col("month").isin(known)
+        new = new.where(~again).union(new.where(again).subtract(stored)).checkpoint()
+    archive.append(new)
     return (dated.where(F.col("month") != UNDATED).groupBy(F.trunc("day", "month").alias("period_start"))
             .agg(F.count(F.lit(1)).alias("events"), (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
                  F.count_distinct("event_hash").alias("sessions")))

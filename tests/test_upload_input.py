@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from envpulse.operators.packages import Allowlist
+from envpulse.plans.archive import archive_events
 from envpulse.plans.ingest import upload_events
 from envpulse.schemas import FLAT_EVENT
+from envpulse.sources.monthly import MonthlyTable
 from envpulse.sources.store import Store
 
 
@@ -19,3 +21,19 @@ def test_fields_that_are_not_stored_are_not_read(spark, tmp_path):
     events = _events(spark, "2024-05-01", "2024-05-02").withColumn("sys_prefix", F.raise_error(F.col("timestamp")).cast("string"))
     upload = upload_events(Store(spark, str(tmp_path)), events, ["source_line"], Allowlist(None), "test")
     assert (upload.rows_parsed, upload.sessions_added.count(), upload.packages_added.count()) == (2, 2, 2)
+
+
+def test_only_archived_months_are_compared(spark, tmp_path):
+    asked = []
+
+    class Noted(MonthlyTable):
+        def read(self, months=None, with_month=False):
+            asked.append(months)
+            return super().read(months, with_month)
+
+    archive = Noted(spark, str(tmp_path), FLAT_EVENT)
+    archive_events(_events(spark, "2024-05-01"), archive)
+    assert asked == []
+    archive_events(_events(spark, "2024-05-01", "2024-05-02", "2024-06-01", "2024-06-01"), archive)
+    assert asked == [["2024-05"]]
+    assert archive.read().count() == 3

@@ -14,6 +14,8 @@ from envpulse.sources.log_tree import LogTree
 from envpulse.sources.monthly import MonthlyTable
 from envpulse.sources.store import Store
 
+#: Up to so many files, their progress is sent to the lines.
+FILES_BROADCAST_LIMIT = 1_000_000
 PROGRESS = StructType().add("path", StringType()).add("n_lines", LongType())
 
 
@@ -32,8 +34,10 @@ def ingest_appended_lines(store: Store, tree: LogTree, allowlist: Allowlist, pro
     done = F.when(F.col("done") <= F.col("n_lines"), F.col("done")).otherwise(F.lit(0))
     spans = now.join(before, "path", "left").withColumn("done", done).checkpoint()
     grown = spans.where("n_lines > done")
-    lines = tree.lines.join(grown, "path").where(F.col("line_no").between(F.col("done") + 1, F.col("n_lines"))).select(*tree.lines.columns)
-    read = grown.agg(F.coalesce(F.sum(F.col("n_lines") - F.col("done")), F.lit(0))).first()[0]
+    n_files, read = grown.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("n_lines") - F.col("done")), F.lit(0))).first()
+    # The lines stay where they are, however unequal their files.
+    spans_of = F.broadcast(grown) if n_files <= FILES_BROADCAST_LIMIT else grown
+    lines = tree.lines.join(spans_of, "path").where(F.col("line_no").between(F.col("done") + 1, F.col("n_lines"))).select(*tree.lines.columns)
     events = flatten_log_events(LogTree(tree.listing, lines, tree.root).scan())
     upload = upload_events(store, events, ["source_file", "source_line"], allowlist, tree.root, run_at)
     progress.replace(spans.select("path", "n_lines", F.lit("all").alias("month")))

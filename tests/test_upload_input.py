@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from envpulse.operators.packages import Allowlist
+from envpulse.plans import appended
 from envpulse.plans.archive import archive_events
 from envpulse.plans.ingest import upload_events
-from envpulse.schemas import FLAT_EVENT
+from envpulse.schemas import FLAT_EVENT, LOG_FILES, LOG_LINES
+from envpulse.sources.log_tree import LogTree
 from envpulse.sources.monthly import MonthlyTable
 from envpulse.sources.store import Store
 
@@ -37,3 +41,14 @@ def test_only_archived_months_are_compared(spark, tmp_path):
     archive_events(_events(spark, "2024-05-01", "2024-05-02", "2024-06-01", "2024-06-01"), archive)
     assert asked == [["2024-05"]]
     assert archive.read().count() == 3
+
+
+def test_appended_lines_stay_where_they_are(spark, tmp_path, monkeypatch):
+    plans = []
+    flatten = appended.flatten_log_events
+    monkeypatch.setattr(appended, "flatten_log_events", lambda scan: plans.append(scan._jdf.queryExecution().sparkPlan().toString()) or flatten(scan))
+    path, line = "ocean/ana/imports.jsonl", json.dumps({"timestamp": "2024-05-01T08:00:00", "packages": []})
+    tree = LogTree(spark.createDataFrame([(path, "file", None)], LOG_FILES), spark.createDataFrame([(path, k, line) for k in (1, 2)], LOG_LINES))
+    read, upload = appended.ingest_appended_lines(Store(spark, f"{tmp_path}/store"), tree, Allowlist(None), f"{tmp_path}/progress")
+    assert (read, upload.sessions_added.count()) == (2, 1)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]

@@ -125,6 +125,21 @@ def package_occurrences(keyed: DataFrame, id_cols: list[str], allowlist: Allowli
     return allowlist.flag(exploded)
 
 
+def packages_by_session(keyed: DataFrame, allowlist: Allowlist) -> DataFrame:
+    """``event_hash, day, names``: the distinct allowed names of each session, and what its events had.
+
+    ``inserted`` counts the session's events for each allowed name.  All
+    rejected occurrences are counted as ``skipped`` in one row without
+    ``event_hash``.  Names are put together before rows are moved, so that a
+    session's long key is moved once and not with each name.
+    """
+    kept = F.col("allowed")
+    return (package_occurrences(keyed, ["day"], allowlist).where(F.col("first_in_event") | ~kept)
+            .groupBy(F.when(kept, F.col("event_hash")).alias("event_hash"))
+            .agg(F.min("day").alias("day"), F.collect_set(F.when(kept, F.col("package_name"))).alias("names"),
+                 F.count_if(kept).alias("inserted"), F.count_if(~kept).alias("skipped")))
+
+
 def explode_packages(keyed: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per event and distinct normalised name (duplicates in an event collapse)."""
     return explode_names(keyed, id_cols, distinct=True)

@@ -22,7 +22,7 @@ from envpulse.config import work_root
 from envpulse.functions.packages import stdlib_module_names
 from envpulse.operators.events import flatten_log_events
 from envpulse.operators.ordering import settle
-from envpulse.operators.packages import Allowlist, package_occurrences
+from envpulse.operators.packages import Allowlist, packages_by_session
 from envpulse.operators.sessions import dedupe_sessions, with_day, with_session_key
 from envpulse.schemas import SUMMARY_COLUMNS
 from envpulse.sources.log_tree import LogTree
@@ -63,40 +63,33 @@ class UploadResult:
 BATCH_KEYS_BROADCAST_LIMIT = 500_000
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str], batch_keys: int,
-             filter_keys: list[str] | None = None) -> DataFrame:
-    """Rows of ``batch`` whose ``keys`` are not stored yet (insert-if-absent).
+def stored_rows(stored: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """``stored`` rows that a batch of sessions with these ``keys`` may meet.
 
-    When the batch has at most BATCH_KEYS_BROADCAST_LIMIT distinct
-    ``filter_keys`` (default ``keys``), the stored rows sharing them are
-    found with a broadcast semi-join, a map-side filter over the store, and
-    only that small set takes part in the anti-join.  Larger batches use a
-    plain shuffled anti-join.
+    When there are at most BATCH_KEYS_BROADCAST_LIMIT keys, the stored rows
+    sharing them are found with a broadcast semi-join, a map-side filter over
+    the store, and only that small set takes part in later joins.
     """
-    filter_keys = filter_keys or keys
-    existing = stored.select(*keys)
-    if batch_keys <= BATCH_KEYS_BROADCAST_LIMIT:
-        probe = F.broadcast(batch.select(*filter_keys).distinct())
-        existing = existing.join(probe, filter_keys, "left_semi")
-    return batch.join(existing, keys, "left_anti")
+    return stored.join(F.broadcast(keys), "event_hash", "left_semi") if n_keys <= BATCH_KEYS_BROADCAST_LIMIT else stored
 
 
-def new_sessions(batch_sessions: DataFrame, stored: DataFrame, batch_keys: int) -> DataFrame:
-    """Deduplicated batch sessions whose key is not stored yet."""
-    return new_rows(batch_sessions, stored, ["event_hash"], batch_keys)
+def new_names(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Batch sessions with those of their package ``names`` that are not stored yet."""
+    held = stored.groupBy("event_hash").agg(F.collect_set("package_name").alias("_held"))
+    new = F.when(F.col("_held").isNull(), F.col("names")).otherwise(F.array_except("names", "_held"))
+    return batch.join(held, "event_hash", "left").withColumn("names", new).drop("_held")
 
 
-def new_package_pairs(batch_pairs: DataFrame, stored: DataFrame, batch_sessions: int) -> DataFrame:
-    """Batch (event_hash, package_name) pairs not stored yet (filtered by the batch's sessions)."""
-    return new_rows(batch_pairs, stored, ["event_hash", "package_name"], batch_sessions, ["event_hash"])
+def beside_their_sessions(batch: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``batch`` in the month where its sessions lie: ``loaded`` if they came from elsewhere.
 
-
-def beside_their_sessions(pairs: DataFrame, loaded: DataFrame, batch_sessions: int) -> DataFrame:
-    """``pairs`` in the month where their session lies: ``loaded`` if it came from elsewhere."""
-    there = loaded.select("event_hash").withColumn("_there", F.lit(LOADED))
-    if batch_sessions <= BATCH_KEYS_BROADCAST_LIMIT:
-        there = there.join(F.broadcast(pairs.select("event_hash").distinct()), "event_hash", "left_semi")
-    return pairs.join(there, "event_hash", "left").withColumn("month", F.coalesce("_there", "month")).drop("_there")
+    A session that was loaded several times gets its new ``names`` as often.
+    """
+    there = loaded.groupBy("event_hash").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    found = F.col("_times").isNotNull()
+    names = F.when(F.col("_times") > 1, F.flatten(F.array_repeat("names", F.col("_times")))).otherwise(F.col("names"))
+    return (batch.join(there, "event_hash", "left").withColumn("names", names)
+            .withColumn("month", F.when(found, LOADED).otherwise(F.col("month"))).drop("_times"))
 
 
 def session_rows(sessions: DataFrame, run_at: dt.datetime) -> DataFrame:
@@ -131,7 +124,6 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         parsed = parsed.checkpoint(eager=True)
     else:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    occurrences = None
     try:
         counts = parsed.agg(F.count(F.lit(1)), F.count_if("_valid"), F.collect_set(F.when(F.col("_valid"), month_of(F.col("day"))))).first()
         rows_in_file, rows_parsed = int(counts[0]), int(counts[1])
@@ -140,31 +132,26 @@ def upload_events(store: Store, events: DataFrame, id_cols: list[str], allowlist
         keyed = parsed.where("_valid").drop("_valid")
         if not_before:
             keyed = keyed.where(F.col("day") >= F.lit(not_before))
-        occurrences = package_occurrences(keyed, ["day"], allowlist).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = occurrences.agg(F.count_if(F.col("allowed") & F.col("first_in_event")),
-                                 F.count_if(~F.col("allowed"))).first()
-        packages_inserted, skipped = int(counts[0]), int(counts[1])
-
-        # Valid events bound the number of distinct sessions from above.
-        batch_sessions = dedupe_sessions(keyed)
-        added_sessions = store.append(
-            SESSIONS_TABLE,
-            session_rows(new_sessions(batch_sessions, store.read(SESSIONS_TABLE, months), rows_parsed), run_at)
-            .withColumn("month", month_of(F.col("event_time"))))
-        # A key has one day.  Grouped by the stored key alone, pairs are where the comparison with the store needs them.
-        batch_pairs = (occurrences.where(F.col("allowed") & F.col("first_in_event")).groupBy("event_hash", "package_name")
-                       .agg(F.min("day").alias("day")).select("event_hash", "package_name", month_of(F.col("day")).alias("month")))
-        new_pairs = new_package_pairs(batch_pairs, store.read(PACKAGES_TABLE, months), rows_parsed)
+        keys = keyed.select("event_hash").distinct()
+
+        def known(table: str, months: list[str], *columns: str) -> DataFrame:
+            # Valid events bound the number of distinct sessions from above.
+            return stored_rows(store.read(table, months).select(*columns), keys, rows_parsed)
+
+        new_sessions = dedupe_sessions(keyed).join(known(SESSIONS_TABLE, months, "event_hash"), "event_hash", "left_anti")
+        added_sessions = store.append(SESSIONS_TABLE, session_rows(new_sessions, run_at).withColumn("month", month_of(F.col("event_time"))))
+        batch = packages_by_session(keyed, allowlist).withColumn("month", month_of(F.col("day")))
+        batch = new_names(batch, known(PACKAGES_TABLE, months, "event_hash", "package_name"))
+        # Kept by session, which takes less room than a row for each name.
+        batch = beside_their_sessions(batch, known(SESSIONS_TABLE, [LOADED], "event_hash")).checkpoint()
+        counts = batch.agg(F.sum("inserted"), F.sum("skipped")).first()
+        packages_inserted, skipped = int(counts[0] or 0), int(counts[1] or 0)
         added_packages = store.append(
-            PACKAGES_TABLE,
-            beside_their_sessions(new_pairs, store.read(SESSIONS_TABLE, [LOADED]), rows_parsed)
-            .withColumn("inserted_at", F.lit(run_at)))
+            PACKAGES_TABLE, batch.select("event_hash", F.explode("names").alias("package_name"), F.lit(run_at).alias("inserted_at"), "month"), kept=True)
         run = (store.runs().where(F.col("input_file") == input_file) if audited else
                store.record_run(input_file, rows_in_file, rows_parsed, rows_in_file - rows_parsed, run_at))
     finally:
         parsed.unpersist()
-        if occurrences is not None:
-            occurrences.unpersist()
     return UploadResult(rows_in_file, rows_parsed, rows_in_file - rows_parsed, packages_inserted,
                         skipped, packages_deleted_existing, allowlist.size,
                         added_sessions, added_packages, run, months)

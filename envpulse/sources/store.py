@@ -73,14 +73,16 @@ class Store:
     def runs(self) -> DataFrame:
         return self.read(RUNS_TABLE)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, kept: bool = False) -> DataFrame:
         """Append ``rows``; returns them as stored.
 
         They are worked out once and kept in the shared checkpoint folder, as
-        they may depend on what the table held before.
+        they may depend on what the table held before, unless they come from
+        rows that are ``kept`` there already.
         """
         work_root(self.spark)
-        new = self._with_month(table, rows).select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table]], "month").checkpoint()
+        new = self._with_month(table, rows).select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[table]], "month")
+        new = new if kept else new.checkpoint()
         self.tables[table].append(new)
         return new.drop("month")
 

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from envpulse.operators.packages import Allowlist
-from envpulse.plans import appended
+from envpulse.plans import appended, ingest
 from envpulse.plans.archive import archive_events
 from envpulse.plans.ingest import upload_events
 from envpulse.schemas import FLAT_EVENT, LOG_FILES, LOG_LINES
@@ -52,3 +52,19 @@ def test_appended_lines_stay_where_they_are(spark, tmp_path, monkeypatch):
     read, upload = appended.ingest_appended_lines(Store(spark, f"{tmp_path}/store"), tree, Allowlist(None), f"{tmp_path}/progress")
     assert (read, upload.sessions_added.count()) == (2, 1)
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_packages_of_a_session_are_stored_together(spark, tmp_path, monkeypatch):
+    """Large uploads move a session's long key once for all its packages."""
+    monkeypatch.setattr(ingest, "BATCH_KEYS_BROADCAST_LIMIT", 0)
+    names = [f"tidewatch{k}" for k in range(30)]
+    events = _events(spark, "2024-05-01", "2024-05-02").withColumn("packages", F.array(*map(F.lit, names)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = Store(spark, str(tmp_path))
+        upload = upload_events(store, events, ["source_line"], Allowlist(None), "test")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = store.packages().withColumn("file", F.input_file_name()).groupBy("event_hash").agg(F.count_distinct("file"), F.count_distinct("package_name"), F.count(F.lit(1)))
+    assert [tuple(r)[1:] for r in stored.collect()] == [(1, 30, 30)] * 2
+    assert (upload.packages_inserted, upload.packages_added.count()) == (60, 60)

@@ -64,6 +64,32 @@ def test_every_short_passage_with_a_change_is_found(spark):
     assert {(r.doc_id, r.source_id) for r in rows} == {(2 * k + 1, 2 * k) for k in range(500)}
 
 
+def test_parts_elsewhere_hide_no_passage_with_a_change(spark):
+    """Many documents hold both parts of a passage, but apart, before and after the one that holds it whole."""
+    rng = np.random.default_rng(9)
+    text = lambda n: [f"w{k}" for k in rng.integers(0, 5000, n)]
+    docs = []
+    for k in range(40):
+        passage = text(60)
+        apart = lambda: text(30) + passage[:30] + text(30) + passage[30:] + text(30)
+        changed = passage[:30] + [["other"], [], ["one", "more", passage[30]]][k % 3] + passage[31:]
+        held = [apart(), apart(), text(50) + passage + text(50), apart(), apart(), text(70) + changed + text(20)]
+        docs += [(10 * k + n, " ".join(words)) for n, words in enumerate(held)]
+    rows = passages.repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in rows} == {(10 * k + 5, 10 * k + 2) for k in range(40)}
+
+
+def test_open_documents_meet_all_parts_of_a_split_signature(spark, monkeypatch):
+    rng = np.random.default_rng(10)
+    text = lambda n: [f"w{k}" for k in rng.integers(0, 5000, n)]
+    common = text(60)
+    passage = [text(20) + common[:40] + text(20) for _ in range(30)]
+    frame = spark.createDataFrame([(k, " ".join(text(60) + passage[k % 30] + text(60))) for k in range(60)], "doc_id bigint, text string")
+    monkeypatch.setattr(passages, "HOT_ROWS", 6)
+    assert max(passages.count_signatures(frame, 46).parts.values()) == 10
+    assert {(r.doc_id, r.source_id) for r in passages.repeated_passages(frame).collect()} == {(k + 30, k) for k in range(30)}
+
+
 def test_windows_are_the_stretches_of_equal_smallest_hashes():
     rng = np.random.default_rng(1)
     for size in (46, 47, 60, 300):
